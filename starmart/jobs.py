@@ -26,7 +26,7 @@ from starmart.plans.dimensions import (
     seller_dimension,
     translate_category,
 )
-from starmart.plans.fact import fact_lines, sales_fact
+from starmart.plans.fact import ALL_PARTS, fact_lines, sales_fact
 from starmart.plans.staging import staged_tables
 from starmart.session import scratch_path
 from starmart.sources.sinks import Warehouse
@@ -43,16 +43,17 @@ class SalesModel:
     fact: DataFrame
 
 
-def sales_model(spark: SparkSession, root: str) -> SalesModel:
-    """Build the dimensions and plan the fact (without ``sale_key``) from ``root``.
+def sales_model(spark: SparkSession, root: str, parts=ALL_PARTS) -> SalesModel:
+    """Plan the fact (without ``sale_key``) from ``root`` with the column groups ``parts``.
 
-    Marts do not need ``sale_key``, so the fact stays a lazy plan that Catalyst
-    prunes to the columns each mart reads.
+    Marts do not need ``sale_key``, so the fact stays a lazy plan. Only the
+    dimensions behind ``parts`` (and those a mart reads) are built; each is
+    validated, keyed and checkpointed on first use.
     """
     sources = read_sources(spark, root)
     staged = staged_tables(sources)
     dims = build_dimensions(spark, sources)
-    return SalesModel(sources, staged, dims, fact_lines(staged, dims))
+    return SalesModel(sources, staged, dims, fact_lines(staged, dims, parts))
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
@@ -69,26 +70,26 @@ def build_sales_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
-    m = sales_model(spark, root)
+    m = sales_model(spark, root, {"product"})
     return marts.revenue_by_category(m.fact, m.dims.product)
 
 
 def orders_by_state(spark: SparkSession, root: str) -> DataFrame:
-    m = sales_model(spark, root)
+    m = sales_model(spark, root, {"customer"})
     return marts.orders_by_state(m.fact, m.dims.customer)
 
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    return marts.monthly_sales(sales_model(spark, root).fact)
+    return marts.monthly_sales(sales_model(spark, root, set()).fact)
 
 
 def seller_delivery(spark: SparkSession, root: str) -> DataFrame:
-    m = sales_model(spark, root)
+    m = sales_model(spark, root, {"seller"})
     return marts.seller_delivery(m.fact, m.dims.seller)
 
 
 def review_vs_delivery(spark: SparkSession, root: str) -> DataFrame:
-    return marts.review_vs_delivery(sales_model(spark, root).fact)
+    return marts.review_vs_delivery(sales_model(spark, root, {"reviews"}).fact)
 
 
 def late_rate_by_seller_state(spark: SparkSession, root: str) -> DataFrame:
@@ -108,76 +109,76 @@ def peak_sales_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_per_person(spark: SparkSession, root: str) -> DataFrame:
-    m = sales_model(spark, root)
+    m = sales_model(spark, root, {"customer"})
     return marts.orders_per_person(m.fact, m.dims.customer)
 
 
 def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    m = sales_model(spark, root)
+    m = sales_model(spark, root, {"seller", "reviews"})
     return marts.seller_scorecard(m.fact, m.dims.seller)
 
 
 def category_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    m = sales_model(spark, root)
+    m = sales_model(spark, root, {"product"})
     return marts.category_monthly_revenue(m.fact, m.dims.product)
 
 
 def customer_state_delivery(spark: SparkSession, root: str) -> DataFrame:
-    m = sales_model(spark, root)
+    m = sales_model(spark, root, {"customer"})
     return marts.customer_state_delivery(m.fact, m.dims.customer)
 
 
 def cross_state_shipments(spark: SparkSession, root: str) -> DataFrame:
-    m = sales_model(spark, root)
+    m = sales_model(spark, root, {"seller", "customer"})
     return marts.cross_state_shipments(m.fact, m.dims.seller, m.dims.customer)
 
 
 def delivery_distance_bands(spark: SparkSession, root: str) -> DataFrame:
-    m = sales_model(spark, root)
+    m = sales_model(spark, root, {"customer_geo", "seller_geo"})
     return marts.delivery_distance_bands(m.fact, m.dims.geography)
 
 
 def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
-    m = sales_model(spark, root)
+    m = sales_model(spark, root, {"payments"})
     return marts.payment_mix_by_month(m.fact, m.dims.payment_type)
 
 
 def review_score_by_category(spark: SparkSession, root: str) -> DataFrame:
-    m = sales_model(spark, root)
+    m = sales_model(spark, root, {"product", "reviews"})
     return marts.review_score_by_category(m.fact, m.dims.product)
 
 
 def weekday_sales(spark: SparkSession, root: str) -> DataFrame:
-    return marts.weekday_sales(sales_model(spark, root).fact)
+    return marts.weekday_sales(sales_model(spark, root, set()).fact)
 
 
 def repeat_buyer_share_by_state(spark: SparkSession, root: str) -> DataFrame:
-    m = sales_model(spark, root)
+    m = sales_model(spark, root, {"customer"})
     return marts.repeat_buyer_share_by_state(m.fact, m.dims.customer)
 
 
 def cancellation_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
-    m = sales_model(spark, root)
+    m = sales_model(spark, root, {"product"})
     return marts.cancellation_rate_by_category(m.fact, m.dims.product, m.dims.status)
 
 
 def delivery_month_volume(spark: SparkSession, root: str) -> DataFrame:
-    m = sales_model(spark, root)
+    m = sales_model(spark, root, set())
     return marts.delivery_month_volume(m.fact, m.dims.calendar)
 
 
 def installments_by_category(spark: SparkSession, root: str) -> DataFrame:
-    m = sales_model(spark, root)
+    m = sales_model(spark, root, {"product", "payments"})
     return marts.installments_by_category(m.fact, m.dims.product)
 
 
 def approx_persons_by_state(spark: SparkSession, root: str) -> DataFrame:
-    m = sales_model(spark, root)
+    m = sales_model(spark, root, {"customer"})
     return marts.approx_persons_by_state(m.fact, m.dims.customer)
 
 
 def delivery_days_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    m = sales_model(spark, root)
+    m = sales_model(spark, root, {"seller"})
     return marts.delivery_days_quantiles(m.fact, m.dims.seller)
 
 
@@ -229,7 +230,7 @@ def unmatched_key_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
-    m = sales_model(spark, root)
+    m = sales_model(spark, root, {"payments"})
     return quality.reconcile_payments(m.fact, m.staged["order_payments"])
 
 

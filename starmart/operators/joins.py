@@ -18,13 +18,16 @@ from starmart.schemas import UNKNOWN_KEY
 DEFAULT_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The count is a real measurement (one job); use it on materialised or cheap
-    inputs such as dimensions. Larger inputs are returned unchanged.
+    ``rows`` is a row count already measured (for example while the rows were
+    numbered); without it the rows are counted, stopping after ``max_rows + 1``.
+    Larger inputs are returned unchanged and joined with a shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if rows is None:
+        rows = df.limit(max_rows + 1).count()
+    if rows <= max_rows:
         return F.broadcast(df)
     return df
 

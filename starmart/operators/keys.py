@@ -42,6 +42,11 @@ def number_ranged(ranged: DataFrame, key: str, start: int = 1) -> DataFrame:
     Only one count per partition reaches the driver, so its size is bounded by
     the partition count, not by the data.
     """
+    return number_ranged_with_count(ranged, key, start)[0]
+
+
+def number_ranged_with_count(ranged: DataFrame, key: str, start: int = 1) -> tuple[DataFrame, int]:
+    """Like :func:`number_ranged`, also returning the number of rows numbered."""
     mid = F.monotonically_increasing_id()
     positioned = ranged.withColumn("_part", F.shiftright(mid, _POSITION_BITS).cast("int")).withColumn(
         "_pos", mid.bitwiseAND(F.lit(_POSITION_MASK))
@@ -52,10 +57,11 @@ def number_ranged(ranged: DataFrame, key: str, start: int = 1) -> DataFrame:
     for part in range(max(counts) + 1 if counts else 0):
         offsets.append(running)
         running += counts.get(part, 0)
+    total = running - start
     if not offsets:
-        return positioned.withColumn(key, F.lit(None).cast("long")).drop("_part", "_pos")
+        return positioned.withColumn(key, F.lit(None).cast("long")).drop("_part", "_pos"), 0
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_part") + 1)
-    return positioned.withColumn(key, (offset + F.col("_pos")).cast("long")).drop("_part", "_pos")
+    return positioned.withColumn(key, (offset + F.col("_pos")).cast("long")).drop("_part", "_pos"), total
 
 
 def add_surrogate_key(

@@ -9,8 +9,7 @@ collides with the unknown member or a value over its column limit fails.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from starmart.functions.text import clean_text
 from starmart.operators.aggregates import centroid_component, first_non_null
 from starmart.operators.checks import DataQualityError, check_unique, require_empty
 from starmart.operators.joins import broadcast_if_small
-from starmart.operators.keys import number_ranged, range_checkpoint, with_unknown_member
+from starmart.operators.keys import number_ranged_with_count, range_checkpoint, with_unknown_member
 from starmart.schemas import (
     CALENDAR_END,
     CALENDAR_START,
@@ -103,12 +102,17 @@ def keyed_dimension(
     unknown: Mapping[str, object],
     what: str,
     forbidden: str = UNKNOWN_ID,
-) -> DataFrame:
-    """Validate ``src``, number it by ``natural_key`` and add the unknown member."""
+    validate: bool = True,
+) -> tuple[DataFrame, int]:
+    """Validate ``src``, number it by ``natural_key`` and add the unknown member.
+
+    Returns the dimension and its number of rows, unknown member included.
+    """
     ranged = range_checkpoint(src, [natural_key])
-    validate_source(ranged, natural_key, limits, what, forbidden)
-    keyed = number_ranged(ranged, key).select(key, *src.columns)
-    return with_unknown_member(keyed, key, unknown)
+    if validate:
+        validate_source(ranged, natural_key, limits, what, forbidden)
+    keyed, rows = number_ranged_with_count(ranged, key)
+    return with_unknown_member(keyed.select(key, *src.columns), key, unknown), rows + 1
 
 
 def customer_source(customers: DataFrame) -> DataFrame:
@@ -121,14 +125,26 @@ def customer_source(customers: DataFrame) -> DataFrame:
     )
 
 
-def customer_dimension(customers: DataFrame) -> DataFrame:
-    """One row per customer id. Person ids, cities and prefixes are copied as trimmed."""
-    limits = {"customer_id": 50, "customer_unique_id": 50, "city": 100, "state": 2, "zip_prefix": 10}
+CUSTOMER_LIMITS = {"customer_id": 50, "customer_unique_id": 50, "city": 100, "state": 2, "zip_prefix": 10}
+
+
+def customer_dimension_sized(customers: DataFrame, validate: bool = True) -> tuple[DataFrame, int]:
     return keyed_dimension(
-        customer_source(customers), "customer_key", "customer_id", limits, UNKNOWN_CUSTOMER, "customers"
+        customer_source(customers),
+        "customer_key",
+        "customer_id",
+        CUSTOMER_LIMITS,
+        UNKNOWN_CUSTOMER,
+        "customers",
+        validate=validate,
     )
 
 
+def customer_dimension(customers: DataFrame) -> DataFrame:
+    """One row per customer id. Person ids, cities and prefixes are copied as trimmed."""
+    return customer_dimension_sized(customers)[0]
+
+
 def seller_source(sellers: DataFrame) -> DataFrame:
     return sellers.select(
         clean_text("seller_id").alias("seller_id"),
@@ -138,10 +154,18 @@ def seller_source(sellers: DataFrame) -> DataFrame:
     )
 
 
+SELLER_LIMITS = {"seller_id": 50, "city": 100, "state": 2, "zip_prefix": 10}
+
+
+def seller_dimension_sized(sellers: DataFrame, validate: bool = True) -> tuple[DataFrame, int]:
+    return keyed_dimension(
+        seller_source(sellers), "seller_key", "seller_id", SELLER_LIMITS, UNKNOWN_SELLER, "sellers", validate=validate
+    )
+
+
 def seller_dimension(sellers: DataFrame) -> DataFrame:
     """One row per seller with city, state and postal prefix as trimmed."""
-    limits = {"seller_id": 50, "city": 100, "state": 2, "zip_prefix": 10}
-    return keyed_dimension(seller_source(sellers), "seller_key", "seller_id", limits, UNKNOWN_SELLER, "sellers")
+    return seller_dimension_sized(sellers)[0]
 
 
 def product_source(products: DataFrame) -> DataFrame:
@@ -159,14 +183,26 @@ def product_source(products: DataFrame) -> DataFrame:
     )
 
 
-def product_dimension(products: DataFrame) -> DataFrame:
-    """One row per product; the category is copied and the English name left NULL."""
-    limits = {"product_id": 50, "category": 100}
+PRODUCT_LIMITS = {"product_id": 50, "category": 100}
+
+
+def product_dimension_sized(products: DataFrame, validate: bool = True) -> tuple[DataFrame, int]:
     return keyed_dimension(
-        product_source(products), "product_key", "product_id", limits, UNKNOWN_PRODUCT, "products"
+        product_source(products),
+        "product_key",
+        "product_id",
+        PRODUCT_LIMITS,
+        UNKNOWN_PRODUCT,
+        "products",
+        validate=validate,
     )
 
 
+def product_dimension(products: DataFrame) -> DataFrame:
+    """One row per product; the category is copied and the English name left NULL."""
+    return product_dimension_sized(products)[0]
+
+
 def geography_points(geolocation: DataFrame) -> DataFrame:
     """Trimmed coordinate samples with their input order; samples without a prefix are skipped."""
     return geolocation.select(
@@ -201,15 +237,19 @@ def validate_geography(points: DataFrame) -> None:
     )
 
 
-def geography_dimension(geolocation: DataFrame) -> DataFrame:
-    """Collapse coordinate samples to one row per postal prefix, keyed in prefix order."""
+def geography_dimension_sized(geolocation: DataFrame, validate: bool = True) -> tuple[DataFrame, int]:
     points = geography_points(geolocation)
-    validate_geography(points)
+    if validate:
+        validate_geography(points)
     ranged = range_checkpoint(geography_rollup(points), ["zip_prefix"])
-    keyed = number_ranged(ranged, "geo_key").select(
-        "geo_key", "zip_prefix", "city", "state", "latitude", "longitude"
-    )
-    return with_unknown_member(keyed, "geo_key", UNKNOWN_GEOGRAPHY)
+    keyed, rows = number_ranged_with_count(ranged, "geo_key")
+    keyed = keyed.select("geo_key", "zip_prefix", "city", "state", "latitude", "longitude")
+    return with_unknown_member(keyed, "geo_key", UNKNOWN_GEOGRAPHY), rows + 1
+
+
+def geography_dimension(geolocation: DataFrame) -> DataFrame:
+    """Collapse coordinate samples to one row per postal prefix, keyed in prefix order."""
+    return geography_dimension_sized(geolocation)[0]
 
 
 # -- category translation (opt-in) ----------------------------------------
@@ -238,25 +278,67 @@ def default_category(translated: DataFrame) -> DataFrame:
 
 
 # -- all dimensions -------------------------------------------------------
-@dataclass(frozen=True)
+DIMENSION_NAMES = ("customer", "seller", "product", "geography", "status", "payment_type", "calendar")
+
+
 class Dimensions:
-    customer: DataFrame
-    seller: DataFrame
-    product: DataFrame
-    geography: DataFrame
-    status: DataFrame
-    payment_type: DataFrame
-    calendar: DataFrame
+    """The seven dimensions, each built on first use and then reused.
 
+    Row counts measured while a dimension was numbered are kept, so deciding
+    whether a dimension is small enough to broadcast costs no extra job.
+    """
 
-def build_dimensions(spark: SparkSession, sources: Sources) -> Dimensions:
-    """Build and validate every dimension (loaded ones are checkpointed)."""
+    def __init__(self, builders: Mapping[str, Callable[[], DataFrame | tuple[DataFrame, int]]]):
+        self._builders = dict(builders)
+        self._tables: dict[str, DataFrame] = {}
+        self._rows: dict[str, int] = {}
+
+    @classmethod
+    def of(cls, **tables: DataFrame) -> "Dimensions":
+        return cls({name: (lambda df=df: df) for name, df in tables.items()})
+
+    def get(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            built = self._builders[name]()
+            if isinstance(built, tuple):
+                built, self._rows[name] = built
+            self._tables[name] = built
+        return self._tables[name]
+
+    def rows(self, name: str) -> int | None:
+        """Row count of a built dimension when it is already known."""
+        self.get(name)
+        return self._rows.get(name)
+
+    def broadcastable(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` (derived from dimension ``name``, no larger) marked for broadcast if small."""
+        return broadcast_if_small(df, rows=self.rows(name))
+
+    customer = property(lambda self: self.get("customer"))
+    seller = property(lambda self: self.get("seller"))
+    product = property(lambda self: self.get("product"))
+    geography = property(lambda self: self.get("geography"))
+    status = property(lambda self: self.get("status"))
+    payment_type = property(lambda self: self.get("payment_type"))
+    calendar = property(lambda self: self.get("calendar"))
+
+
+def build_dimensions(spark: SparkSession, sources: Sources, validate: bool = True) -> Dimensions:
+    """Dimensions built from the sources on first use (loaded ones are checkpointed).
+
+    With ``validate=False`` the source checks are skipped; use it only for
+    sources that a load has already validated.
+    """
+    status_rows = len(ORDER_STATUS_CODES) + 1
+    payment_rows = len(PAYMENT_TYPE_CODES) + 1
     return Dimensions(
-        customer=customer_dimension(sources.customers),
-        seller=seller_dimension(sources.sellers),
-        product=product_dimension(sources.products),
-        geography=geography_dimension(sources.geolocation),
-        status=status_dimension(spark),
-        payment_type=payment_type_dimension(spark),
-        calendar=calendar(spark),
+        {
+            "customer": lambda: customer_dimension_sized(sources.customers, validate),
+            "seller": lambda: seller_dimension_sized(sources.sellers, validate),
+            "product": lambda: product_dimension_sized(sources.products, validate),
+            "geography": lambda: geography_dimension_sized(sources.geolocation, validate),
+            "status": lambda: (status_dimension(spark), status_rows),
+            "payment_type": lambda: (payment_type_dimension(spark), payment_rows),
+            "calendar": lambda: (calendar(spark), (CALENDAR_END - CALENDAR_START).days + 2),
+        }
     )

@@ -19,7 +19,7 @@ from starmart.functions.parse import parse_int, parse_money, parse_timestamp
 from starmart.functions.text import pad_zip
 from starmart.operators.aggregates import dominant_value
 from starmart.operators.checks import DataQualityError, check_unique, require_empty
-from starmart.operators.joins import broadcast_if_small, lookup_key
+from starmart.operators.joins import lookup_key
 from starmart.operators.keys import number_ranged, range_checkpoint
 from starmart.plans.dimensions import Dimensions
 from starmart.plans.staging import parse_errors
@@ -116,79 +116,105 @@ def late_flag(delivered: str, estimated: str) -> F.Column:
 
 
 # -- lookups ----------------------------------------------------------------
-def known(dim: DataFrame, key: str) -> DataFrame:
-    return dim.filter(F.col(key) != UNKNOWN_KEY)
+# Optional groups of fact columns and the lookups that produce them. Marts ask
+# only for the groups they read, so unused dimensions are never built or joined.
+PARTS = {
+    "customer": ("customer_key",),
+    "customer_geo": ("customer_geo_key",),
+    "product": ("product_key",),
+    "seller": ("seller_key",),
+    "seller_geo": ("seller_geo_key",),
+    "payments": ("allocated_payment", "installments", "payment_key"),
+    "reviews": ("review_score",),
+}
+ALL_PARTS = frozenset(PARTS)
 
 
-def customer_lookup(dims: Dimensions) -> DataFrame:
-    """customer_id -> (customer_key, customer_geo_key), geography on the padded prefix."""
-    geo = broadcast_if_small(known(dims.geography, "geo_key").select("zip_prefix", "geo_key"))
-    customers = known(dims.customer, "customer_key").select("customer_id", "customer_key", "zip_prefix")
-    return lookup_key(customers, geo, pad_zip("zip_prefix"), "zip_prefix", "geo_key", "customer_geo_key").select(
-        "customer_id", "customer_key", "customer_geo_key"
-    )
+def known(dim: DataFrame, key: str) -> DataFrame:
+    return dim.filter(F.col(key) != UNKNOWN_KEY)
 
 
-def seller_lookup(dims: Dimensions) -> DataFrame:
-    """seller_id -> (seller_key, seller_geo_key)."""
-    geo = broadcast_if_small(known(dims.geography, "geo_key").select("zip_prefix", "geo_key"))
-    sellers = known(dims.seller, "seller_key").select("seller_id", "seller_key", "zip_prefix")
-    return lookup_key(sellers, geo, pad_zip("zip_prefix"), "zip_prefix", "geo_key", "seller_geo_key").select(
-        "seller_id", "seller_key", "seller_geo_key"
-    )
+def _party_lookup(
+    dims: Dimensions, dim_name: str, id_col: str, key: str, geo_key: str | None
+) -> DataFrame:
+    """id -> surrogate key, plus the geography key of the zero-padded prefix if asked."""
+    dim = known(dims.get(dim_name), key)
+    if geo_key is None:
+        return dims.broadcastable(dim_name, dim.select(id_col, key))
+    geo = dims.broadcastable("geography", known(dims.geography, "geo_key").select("zip_prefix", "geo_key"))
+    rows = dim.select(id_col, key, "zip_prefix")
+    joined = lookup_key(rows, geo, pad_zip("zip_prefix"), "zip_prefix", "geo_key", geo_key)
+    return dims.broadcastable(dim_name, joined.select(id_col, key, geo_key))
 
 
 def _attach(df: DataFrame, lookup: DataFrame, on: str, defaults: dict[str, int]) -> DataFrame:
-    joined = df.join(broadcast_if_small(lookup), on, "left")
+    joined = df.join(lookup, on, "left")
     for col_name, default in defaults.items():
         joined = joined.withColumn(col_name, F.coalesce(F.col(col_name), F.lit(default)).cast("long"))
     return joined
 
 
 # -- the fact ---------------------------------------------------------------
-def order_level(staged: dict[str, DataFrame], dims: Dimensions) -> DataFrame:
-    """One row per order with every order-grain key and measure input."""
+def order_level(staged: dict[str, DataFrame], dims: Dimensions, parts=ALL_PARTS) -> DataFrame:
+    """One row per order with the order-grain keys and measure inputs of ``parts``."""
     orders = typed_orders(staged["market_orders"])
+    if "customer" in parts or "customer_geo" in parts:
+        geo_key = "customer_geo_key" if "customer_geo" in parts else None
+        lookup = _party_lookup(dims, "customer", "customer_id", "customer_key", geo_key)
+        orders = _attach(orders, lookup, "customer_id", {c: UNKNOWN_KEY for c in lookup.columns[1:]})
+    status = F.broadcast(known(dims.status, "status_key"))
+    orders = lookup_key(orders, status, "order_status", "status", "status_key")
+    if "payments" in parts:
+        items = typed_items(staged["order_items"])
+        orders = orders.join(price_rollup(items), "order_id", "left").join(
+            payment_rollup(typed_payments(staged["order_payments"])), "order_id", "left"
+        )
+        types = F.broadcast(known(dims.payment_type, "payment_key"))
+        orders = lookup_key(orders, types, "payment_type", "payment_type", "payment_key")
+    if "reviews" in parts:
+        orders = orders.join(review_rollup(typed_reviews(staged["order_reviews"])), "order_id", "left")
+    return orders
+
+
+def fact_lines(staged: dict[str, DataFrame], dims: Dimensions, parts=ALL_PARTS) -> DataFrame:
+    """The fact without ``sale_key``: one row per item whose order exists.
+
+    ``parts`` selects the optional column groups of :data:`PARTS`; the rest of
+    the fact's columns are always present.
+    """
+    parts = frozenset(parts)
     items = typed_items(staged["order_items"])
-    orders = _attach(orders, customer_lookup(dims), "customer_id", {"customer_key": -1, "customer_geo_key": -1})
-    orders = lookup_key(orders, F.broadcast(known(dims.status, "status_key")), "order_status", "status", "status_key")
-    orders = (
-        orders.join(price_rollup(items), "order_id", "left")
-        .join(payment_rollup(typed_payments(staged["order_payments"])), "order_id", "left")
-        .join(review_rollup(typed_reviews(staged["order_reviews"])), "order_id", "left")
-    )
-    return lookup_key(
-        orders, F.broadcast(known(dims.payment_type, "payment_key")), "payment_type", "payment_type", "payment_key"
-    )
-
-
-def fact_lines(staged: dict[str, DataFrame], dims: Dimensions) -> DataFrame:
-    """The fact without ``sale_key``: one row per item whose order exists."""
-    items = typed_items(staged["order_items"])
-    lines = items.join(order_level(staged, dims), "order_id", "inner")
-    lines = _attach(lines, known(dims.product, "product_key").select("product_id", "product_key"), "product_id", {"product_key": -1})
-    lines = _attach(lines, seller_lookup(dims), "seller_id", {"seller_key": -1, "seller_geo_key": -1})
-    return lines.select(
-        "order_id",
-        "item_no",
-        dates.date_key("purchased_at").alias("purchase_date_key"),
-        dates.date_key_or_unknown("delivered_at").alias("delivery_date_key"),
-        "customer_key",
-        "product_key",
-        "seller_key",
-        "status_key",
-        "payment_key",
-        "customer_geo_key",
-        "seller_geo_key",
-        "price",
-        "freight",
-        allocate("payment_total", "price", "price_total").alias("allocated_payment"),
-        F.col("installments").cast("int").alias("installments"),
-        F.col("review_score").cast("int").alias("review_score"),
-        dates.days_between("purchased_at", "estimated_at").alias("promised_days"),
-        dates.days_between("purchased_at", "delivered_at").alias("actual_days"),
-        late_flag("delivered_at", "estimated_at").alias("is_late"),
-    )
+    lines = items.join(order_level(staged, dims, parts), "order_id", "inner")
+    if "product" in parts:
+        lookup = dims.broadcastable("product", known(dims.product, "product_key").select("product_id", "product_key"))
+        lines = _attach(lines, lookup, "product_id", {"product_key": UNKNOWN_KEY})
+    if "seller" in parts or "seller_geo" in parts:
+        geo_key = "seller_geo_key" if "seller_geo" in parts else None
+        lookup = _party_lookup(dims, "seller", "seller_id", "seller_key", geo_key)
+        lines = _attach(lines, lookup, "seller_id", {c: UNKNOWN_KEY for c in lookup.columns[1:]})
+    measures = {
+        "order_id": F.col("order_id"),
+        "item_no": F.col("item_no"),
+        "purchase_date_key": dates.date_key("purchased_at"),
+        "delivery_date_key": dates.date_key_or_unknown("delivered_at"),
+        "customer_key": F.col("customer_key"),
+        "product_key": F.col("product_key"),
+        "seller_key": F.col("seller_key"),
+        "status_key": F.col("status_key"),
+        "payment_key": F.col("payment_key"),
+        "customer_geo_key": F.col("customer_geo_key"),
+        "seller_geo_key": F.col("seller_geo_key"),
+        "price": F.col("price"),
+        "freight": F.col("freight"),
+        "allocated_payment": allocate("payment_total", "price", "price_total"),
+        "installments": F.col("installments").cast("int"),
+        "review_score": F.col("review_score").cast("int"),
+        "promised_days": dates.days_between("purchased_at", "estimated_at"),
+        "actual_days": dates.days_between("purchased_at", "delivered_at"),
+        "is_late": late_flag("delivered_at", "estimated_at"),
+    }
+    skipped = {c for part, cols in PARTS.items() if part not in parts for c in cols}
+    return lines.select(*[expr.alias(name) for name, expr in measures.items() if name not in skipped])
 
 
 def require_parsable(staged: dict[str, DataFrame]) -> None:

@@ -85,7 +85,7 @@ def load_dimensions(sources: Sources, wh: Warehouse) -> DataFrame:
 
 def read_dimensions(wh: Warehouse) -> Dimensions:
     w = wh.warehouse
-    return Dimensions(
+    return Dimensions.of(
         customer=wh.table(w, "dim_customer"),
         seller=wh.table(w, "dim_seller"),
         product=wh.table(w, "dim_product"),
