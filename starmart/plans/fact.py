@@ -176,14 +176,18 @@ def order_level(staged: dict[str, DataFrame], dims: Dimensions, parts=ALL_PARTS)
     return orders
 
 
-def fact_lines(staged: dict[str, DataFrame], dims: Dimensions, parts=ALL_PARTS) -> DataFrame:
-    """The fact without ``sale_key``: one row per item whose order exists.
+def fact_lines(
+    staged: dict[str, DataFrame], dims: Dimensions, parts=ALL_PARTS, items: DataFrame | None = None
+) -> DataFrame:
+    """The fact: one row per item whose order exists.
 
     ``parts`` selects the optional column groups of :data:`PARTS`; the rest of
-    the fact's columns are always present.
+    the fact's columns are always present. ``items`` defaults to the typed
+    staged items; pass :func:`keyed_items` to carry ``sale_key``.
     """
     parts = frozenset(parts)
-    items = typed_items(staged["order_items"])
+    if items is None:
+        items = typed_items(staged["order_items"])
     lines = items.join(order_level(staged, dims, parts), "order_id", "inner")
     if "product" in parts:
         lookup = dims.broadcastable("product", known(dims.product, "product_key").select("product_id", "product_key"))
@@ -193,6 +197,7 @@ def fact_lines(staged: dict[str, DataFrame], dims: Dimensions, parts=ALL_PARTS)
         lookup = _party_lookup(dims, "seller", "seller_id", "seller_key", geo_key)
         lines = _attach(lines, lookup, "seller_id", {c: UNKNOWN_KEY for c in lookup.columns[1:]})
     measures = {
+        "sale_key": F.col("sale_key"),
         "order_id": F.col("order_id"),
         "item_no": F.col("item_no"),
         "purchase_date_key": dates.date_key("purchased_at"),
@@ -214,6 +219,8 @@ def fact_lines(staged: dict[str, DataFrame], dims: Dimensions, parts=ALL_PARTS)
         "is_late": late_flag("delivered_at", "estimated_at"),
     }
     skipped = {c for part, cols in PARTS.items() if part not in parts for c in cols}
+    if "sale_key" not in items.columns:
+        skipped.add("sale_key")
     return lines.select(*[expr.alias(name) for name, expr in measures.items() if name not in skipped])
 
 
@@ -221,11 +228,14 @@ def require_parsable(staged: dict[str, DataFrame]) -> None:
     require_empty(parse_errors(staged), "staged values that do not parse")
 
 
-def validate_fact(lines: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> None:
-    """Fail on a repeated grain, a missing purchase or a date outside the calendar."""
+def validate_items(items: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> None:
+    """Fail on a repeated or missing grain, a missing purchase or a date outside the calendar.
+
+    ``items`` are the fact's item rows with their order's date keys.
+    """
     lo, hi = int(start.strftime("%Y%m%d")), int(end.strftime("%Y%m%d"))
     p, d = F.col("purchase_date_key"), F.col("delivery_date_key")
-    row = lines.agg(
+    row = items.agg(
         F.count_if(p.isNull()).alias("missing purchase date"),
         F.count_if((p < lo) | (p > hi)).alias("purchase outside the calendar"),
         F.count_if((d != UNKNOWN_KEY) & ((d < lo) | (d > hi))).alias("delivery outside the calendar"),
@@ -234,19 +244,45 @@ def validate_fact(lines: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> N
     bad = {k: v for k, v in row.items() if v}
     if bad:
         raise DataQualityError(f"sales fact: {bad}")
-    require_empty(check_unique(lines, list(FACT_GRAIN)), "sales fact: repeated (order_id, item_no)")
+    require_empty(check_unique(items, list(FACT_GRAIN)), "sales fact: repeated (order_id, item_no)")
+
 
+def keyed_items(
+    staged: dict[str, DataFrame], start: int = 1, validate: bool = True, orders: DataFrame | None = None
+) -> DataFrame:
+    """Typed items whose order exists, validated and numbered ``sale_key`` by (order_id, item_no).
 
-def number_fact(lines: DataFrame, start: int = 1, validate: bool = True) -> DataFrame:
-    """Checkpoint the lines in grain order, validate them and add ``sale_key``."""
-    ranged = range_checkpoint(lines, list(FACT_GRAIN))
+    Only the item rows and two date keys of their orders are range partitioned
+    and checkpointed, so the sampling pass behind the range bounds reads items
+    and orders, not the whole fact plan. ``orders`` restricts the fact to
+    those staged orders (for incremental loads).
+    """
+    order_dates = typed_orders(staged["market_orders"] if orders is None else orders).select(
+        "order_id",
+        dates.date_key("purchased_at").alias("purchase_date_key"),
+        dates.date_key_or_unknown("delivered_at").alias("delivery_date_key"),
+    )
+    items = typed_items(staged["order_items"]).join(order_dates, "order_id", "inner")
+    ranged = range_checkpoint(items, list(FACT_GRAIN))
     if validate:
-        validate_fact(ranged)
-    return number_ranged(ranged, "sale_key", start).select(*FACT_COLUMNS)
+        validate_items(ranged)
+    return number_ranged(ranged, "sale_key", start).drop("purchase_date_key", "delivery_date_key")
 
 
-def sales_fact(staged: dict[str, DataFrame], dims: Dimensions, validate: bool = True) -> DataFrame:
-    """Build the validated fact with ``sale_key`` 1..n by (order_id, item_no)."""
+def sales_fact(
+    staged: dict[str, DataFrame],
+    dims: Dimensions,
+    validate: bool = True,
+    start: int = 1,
+    orders: DataFrame | None = None,
+) -> DataFrame:
+    """The validated fact with ``sale_key`` numbered from ``start`` by (order_id, item_no).
+
+    Staged text is checked to parse, the item grain and the calendar range are
+    checked on the keyed items, and only then is the fact planned.
+    """
     if validate:
-        require_parsable(staged)
-    return number_fact(fact_lines(staged, dims), validate=validate)
+        require_parsable(staged if orders is None else dict(staged, market_orders=orders))
+    keyed = keyed_items(staged, start=start, validate=validate, orders=orders)
+    chosen = staged if orders is None else dict(staged, market_orders=orders)
+    return fact_lines(chosen, dims, ALL_PARTS, items=keyed).select(*FACT_COLUMNS)

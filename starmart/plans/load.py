@@ -24,7 +24,7 @@ from starmart.plans.dimensions import (
     seller_dimension,
     status_dimension,
 )
-from starmart.plans.fact import fact_lines, number_fact, require_parsable, sales_fact
+from starmart.plans.fact import sales_fact
 from starmart.plans.staging import staged_tables
 from starmart.schemas import FACT_COLUMNS, STAGING_TABLES
 from starmart.sources.sinks import Warehouse
@@ -181,9 +181,7 @@ def append_fact_batch(
         top = earlier.agg(F.max("sale_key")).first()[0]
         start = (top or 0) + 1
         orders = orders.join(earlier.select("order_id").distinct(), "order_id", "left_anti")
-    batch_staged = dict(staged, market_orders=orders)
-    require_parsable(batch_staged)
-    numbered = number_fact(fact_lines(batch_staged, dims), start=start)
+    numbered = sales_fact(staged, dims, start=start, orders=orders)
     (
         numbered.withColumn(BATCH_COLUMN, F.lit(batch))
         .write.mode("overwrite")
