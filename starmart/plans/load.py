@@ -18,13 +18,19 @@ from starmart.plans.dimensions import (
     Dimensions,
     calendar,
     customer_dimension,
+    customer_source,
     geography_dimension,
+    geography_points,
+    geography_rollup,
     payment_type_dimension,
     product_dimension,
+    product_source,
     seller_dimension,
     status_dimension,
+    validate_geography,
 )
 from starmart.plans.fact import sales_fact
+from starmart.plans.scd import scd0_insert, scd1_upsert
 from starmart.plans.staging import staged_tables
 from starmart.schemas import FACT_COLUMNS, STAGING_TABLES
 from starmart.sources.sinks import Warehouse
@@ -196,3 +202,37 @@ def read_fact_batches(spark: SparkSession, fact_path: str) -> DataFrame:
     """The incrementally built fact with its columns in fact order."""
     return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
 
+
+
+# -- dimension merges -------------------------------------------------------------
+def upsert_dimension(wh: Warehouse, table: str, batch: DataFrame, key: str, natural_key: str) -> DataFrame:
+    """Type 1 merge of ``batch`` into a stored dimension, written as a new version and swapped in."""
+    merged = scd1_upsert(wh.table(wh.warehouse, table), batch, key, natural_key)
+    return wh.replace_table(merged, wh.warehouse, table)
+
+
+def insert_dimension(wh: Warehouse, table: str, batch: DataFrame, key: str, natural_key: str) -> DataFrame:
+    """Type 0 insert of unseen members of ``batch``, written as a new version and swapped in."""
+    merged = scd0_insert(wh.table(wh.warehouse, table), batch, key, natural_key)
+    return wh.replace_table(merged, wh.warehouse, table)
+
+
+def upsert_customers(wh: Warehouse, customers: DataFrame) -> DataFrame:
+    """Merge raw customer rows into ``dim_customer``, overwriting attributes (type 1)."""
+    return upsert_dimension(wh, "dim_customer", customer_source(customers), "customer_key", "customer_id")
+
+
+def upsert_products(wh: Warehouse, products: DataFrame) -> DataFrame:
+    """Merge raw product rows into ``dim_product``, overwriting attributes (type 1)."""
+    return upsert_dimension(wh, "dim_product", product_source(products), "product_key", "product_id")
+
+
+def insert_geography(wh: Warehouse, geolocation: DataFrame) -> DataFrame:
+    """Add postal prefixes of raw coordinate samples that ``dim_geography`` lacks (type 0).
+
+    New prefixes are collapsed exactly as in the full load; existing members
+    keep their centroid, city and state.
+    """
+    points = geography_points(geolocation)
+    validate_geography(points)
+    return insert_dimension(wh, "dim_geography", geography_rollup(points), "geo_key", "zip_prefix")

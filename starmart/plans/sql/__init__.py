@@ -18,7 +18,12 @@ def reference_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.name not in _PRELUDE)
 
 
+def with_warehouse(select: str) -> str:
+    """``select`` preceded by the WITH list of cleaned sources, dimensions and fact."""
+    prelude = (_HERE / "warehouse.sql").read_text().rstrip() + ",\n" + (_HERE / "fact_cents.sql").read_text()
+    return prelude + select
+
+
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for query ``name``."""
-    prelude = (_HERE / "warehouse.sql").read_text().rstrip() + ",\n" + (_HERE / "fact_cents.sql").read_text()
-    return prelude + (_HERE / f"{name}.sql").read_text()
+    return with_warehouse((_HERE / f"{name}.sql").read_text())
