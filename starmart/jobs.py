@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import load, marts, operations, quality
+from starmart.plans import load, marts, models, operations, quality
 from starmart.plans.dimensions import (
     Dimensions,
     build_dimensions,
@@ -26,7 +26,7 @@ from starmart.plans.dimensions import (
     seller_dimension,
     translate_category,
 )
-from starmart.plans.fact import ALL_PARTS, fact_lines, sales_fact
+from starmart.plans.fact import ALL_PARTS, fact_lines, order_level, sales_fact
 from starmart.plans.staging import staged_tables
 from starmart.session import scratch_path
 from starmart.sources.sinks import Warehouse
@@ -300,3 +300,21 @@ def publish_marts(spark: SparkSession, root: str) -> DataFrame:
     load.build_warehouse(spark, read_sources(spark, root), wh)
     return load.publish_marts(spark, wh)
 
+
+
+# -- models ---------------------------------------------------------------------
+def model_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per-order features of every order, from the orders and their fact rows."""
+    m = sales_model(spark, root, {"seller"})
+    orders = order_level(m.staged, m.dims, {"customer", "reviews"})
+    return models.order_features(orders, m.fact, m.dims.customer, m.dims.seller)
+
+
+def low_review_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of a low review for every delivered order (trained on non-held-out orders)."""
+    return models.low_review_scores(model_features(spark, root))
+
+
+def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability, known at purchase, that each order is delivered after its promise."""
+    return models.late_delivery_scores(model_features(spark, root))
