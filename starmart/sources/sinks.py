@@ -76,6 +76,14 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.point_to(namespace, table, path)
 
+    def append_table(self, df: DataFrame, namespace: str, table: str) -> DataFrame:
+        """Append ``df`` to the current version of a table, matching columns by position.
+
+        Spark commits the appended files as one job, so a failed append adds nothing.
+        """
+        df.write.insertInto(self.name(namespace, table))
+        return self.table(namespace, table)
+
     def row_counts(self, tables: Mapping[str, tuple[str, str]]) -> DataFrame:
         """One row per label: (table_name, rows) of the named catalog tables."""
         from starmart.operators.ordering import row_counts
