@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from starmart import jobs
 
 
@@ -23,9 +26,15 @@ def test_mart_plans_have_no_python_or_cartesian(spark, small_dir):
         assert "EvalPython" not in plan
 
 
-def test_item_scan_reads_only_needed_columns(spark, small_dir):
-    df = jobs.monthly_sales(spark, small_dir)
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "review_comment_message" not in plan
-    assert "shipping_limit_date" not in plan or "ReadSchema" in plan
+def _formatted(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
+def test_scans_read_only_needed_columns(spark, small_dir):
+    plan = _formatted(jobs.monthly_sales(spark, small_dir))
+    assert "ReadSchema: struct<order_id:string,price:string>" in plan
+    assert "order_reviews" not in plan
+    assert "order_payments" not in plan
