@@ -31,3 +31,22 @@ def pad_zip(c: str | Column, width: int = 5) -> Column:
 def missing(c: str | Column) -> Column:
     """True when a value is NULL or empty after trimming."""
     return clean_text(c).isNull()
+
+
+def map_columns(df, mapping, types=None):
+    """Select and rename: ``mapping`` is target name -> source column (or ``None``).
+
+    A target mapped to ``None`` becomes a NULL column of ``types[target]``
+    (string by default). Text sources are trimmed, blank as NULL.
+    """
+    types = types or {}
+    source_types = dict(df.dtypes)
+    cols = []
+    for target, source in mapping.items():
+        if source is None:
+            cols.append(F.lit(None).cast(types.get(target, "string")).alias(target))
+        elif source_types.get(source) == "string":
+            cols.append(clean_text(source).alias(target))
+        else:
+            cols.append(F.col(source).alias(target))
+    return df.select(*cols)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import dates
-from starmart.functions.text import clean_text
+from starmart.functions.text import clean_text, map_columns
 from starmart.operators.aggregates import centroid_component, first_non_null
 from starmart.operators.checks import DataQualityError, check_unique, require_empty
 from starmart.operators.joins import broadcast_if_small
@@ -168,19 +168,25 @@ def seller_dimension(sellers: DataFrame) -> DataFrame:
     return seller_dimension_sized(sellers)[0]
 
 
+# Product dimension columns from the source's columns; the source's
+# ``lenght`` spelling is corrected here. The English name is filled only by
+# the opt-in translation.
+PRODUCT_COLUMNS = {
+    "product_id": "product_id",
+    "category": "product_category_name",
+    "category_en": None,
+    "name_length": "product_name_lenght",
+    "description_length": "product_description_lenght",
+    "photos": "product_photos_qty",
+    "weight_g": "product_weight_g",
+    "length_cm": "product_length_cm",
+    "height_cm": "product_height_cm",
+    "width_cm": "product_width_cm",
+}
+
+
 def product_source(products: DataFrame) -> DataFrame:
-    return products.select(
-        clean_text("product_id").alias("product_id"),
-        clean_text("product_category_name").alias("category"),
-        F.lit(None).cast("string").alias("category_en"),
-        F.col("product_name_lenght").cast("int").alias("name_length"),
-        F.col("product_description_lenght").cast("int").alias("description_length"),
-        F.col("product_photos_qty").cast("int").alias("photos"),
-        F.col("product_weight_g").cast("int").alias("weight_g"),
-        F.col("product_length_cm").cast("int").alias("length_cm"),
-        F.col("product_height_cm").cast("int").alias("height_cm"),
-        F.col("product_width_cm").cast("int").alias("width_cm"),
-    )
+    return map_columns(products, PRODUCT_COLUMNS)
 
 
 PRODUCT_LIMITS = {"product_id": 50, "category": 100}

@@ -33,7 +33,8 @@ DISTANCE_BANDS = (("0-100", 0), ("100-500", 100), ("500-1000", 500), ("1000-2000
 EARTH_RADIUS_KM = 6371.0
 
 
-def _known(fact: DataFrame, *keys: str) -> DataFrame:
+def known_members(fact: DataFrame, *keys: str) -> DataFrame:
+    """Fact rows whose ``keys`` all resolved to a known member (not ``-1``)."""
     cond = None
     for k in keys:
         c = F.col(k) != UNKNOWN_KEY
@@ -41,6 +42,19 @@ def _known(fact: DataFrame, *keys: str) -> DataFrame:
     return fact.filter(cond)
 
 
+def delivered_items(fact: DataFrame, reviewed: bool = False) -> DataFrame:
+    """Fact rows with a delivery (``actual_days``), optionally also with a review score.
+
+    Order status is not consulted: a delivered timestamp is what counts.
+    """
+    cond = F.col("actual_days").isNotNull()
+    if reviewed:
+        cond = cond & F.col("review_score").isNotNull()
+    return fact.filter(cond)
+
+
+
+
 def star_join(fact: DataFrame, dim: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
     """Inner join of the fact to a dimension on its surrogate key.
 
@@ -72,7 +86,7 @@ def _delivery_measures() -> list[Column]:
 # -- the five published marts ---------------------------------------------
 def revenue_by_category(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Items, orders, revenue and mean price per category of known products."""
-    joined = star_join(_known(fact, "product_key"), product, "product_key", {"category": "category"})
+    joined = star_join(known_members(fact, "product_key"), product, "product_key", {"category": "category"})
     return (
         joined.groupBy("category")
         .agg(*item_and_order_counts(), _revenue(), _avg_price())
@@ -83,7 +97,7 @@ def revenue_by_category(fact: DataFrame, product: DataFrame) -> DataFrame:
 
 def orders_by_state(fact: DataFrame, customer: DataFrame) -> DataFrame:
     """Orders, items, revenue and mean freight and price per customer state."""
-    joined = star_join(_known(fact, "customer_key"), customer, "customer_key", {"state": "state"})
+    joined = star_join(known_members(fact, "customer_key"), customer, "customer_key", {"state": "state"})
     return (
         joined.groupBy("state")
         .agg(
@@ -125,7 +139,7 @@ def monthly_sales(fact: DataFrame) -> DataFrame:
 
 def seller_delivery(fact: DataFrame, seller: DataFrame) -> DataFrame:
     """Delivered items, lateness and mean days per known seller."""
-    delivered = _known(fact, "seller_key").filter(F.col("actual_days").isNotNull())
+    delivered = delivered_items(known_members(fact, "seller_key"))
     joined = star_join(delivered, seller, "seller_key", {"state": "state", "seller_id": "seller_id"})
     return joined.groupBy("state", "seller_id").agg(*_delivery_measures()).select(
         "state",
@@ -144,7 +158,7 @@ def review_vs_delivery(fact: DataFrame) -> DataFrame:
     The score is the order's highest review repeated on each item, so counts
     are items, not reviews.
     """
-    rows = fact.filter(F.col("review_score").isNotNull() & F.col("actual_days").isNotNull())
+    rows = delivered_items(fact, reviewed=True)
     return (
         rows.groupBy("review_score")
         .agg(*_delivery_measures())
@@ -193,7 +207,7 @@ def peak_sales_month(month_marts: DataFrame) -> DataFrame:
 def orders_per_person(fact: DataFrame, customer: DataFrame) -> DataFrame:
     """Orders, items and revenue per stable person id."""
     joined = star_join(
-        _known(fact, "customer_key"), customer, "customer_key", {"customer_unique_id": "customer_unique_id"}
+        known_members(fact, "customer_key"), customer, "customer_key", {"customer_unique_id": "customer_unique_id"}
     )
     return joined.groupBy("customer_unique_id").agg(*item_and_order_counts(), _revenue()).select(
         "customer_unique_id", "orders", "items", "revenue"
@@ -207,7 +221,7 @@ def seller_scorecard(fact: DataFrame, seller: DataFrame) -> DataFrame:
     order count a plain count and lets each order's review count once.
     """
     per_order = (
-        _known(fact, "seller_key")
+        known_members(fact, "seller_key")
         .groupBy("seller_key", "order_id")
         .agg(
             F.count(F.lit(1)).alias("items"),
@@ -240,7 +254,7 @@ def seller_scorecard(fact: DataFrame, seller: DataFrame) -> DataFrame:
 
 def category_monthly_revenue(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Items, orders and revenue per product category and purchase month."""
-    joined = star_join(_known(fact, "product_key"), product, "product_key", {"category": "category"})
+    joined = star_join(known_members(fact, "product_key"), product, "product_key", {"category": "category"})
     by_month = joined.withColumn("year", dates.key_year("purchase_date_key")).withColumn(
         "month", dates.key_month("purchase_date_key")
     )
@@ -251,7 +265,7 @@ def category_monthly_revenue(fact: DataFrame, product: DataFrame) -> DataFrame:
 
 def customer_state_delivery(fact: DataFrame, customer: DataFrame) -> DataFrame:
     """Delivered items, lateness and mean days per customer state."""
-    delivered = _known(fact, "customer_key").filter(F.col("actual_days").isNotNull())
+    delivered = known_members(fact, "customer_key").filter(F.col("actual_days").isNotNull())
     joined = star_join(delivered, customer, "customer_key", {"state": "state"})
     return joined.groupBy("state").agg(*_delivery_measures()).select(
         "state",
@@ -265,7 +279,7 @@ def customer_state_delivery(fact: DataFrame, customer: DataFrame) -> DataFrame:
 
 def cross_state_shipments(fact: DataFrame, seller: DataFrame, customer: DataFrame) -> DataFrame:
     """Items, revenue, mean freight and late share per (seller state, customer state)."""
-    rows = _known(fact, "seller_key", "customer_key")
+    rows = known_members(fact, "seller_key", "customer_key")
     rows = star_join(rows, seller, "seller_key", {"state": "seller_state"})
     rows = star_join(rows, customer, "customer_key", {"state": "customer_state"})
     return (
@@ -307,7 +321,7 @@ def distance_band(km: Column) -> Column:
 
 def delivery_distance_bands(fact: DataFrame, geography: DataFrame) -> DataFrame:
     """Delivery days and lateness by seller-to-customer distance band."""
-    rows = _known(fact, "customer_geo_key", "seller_geo_key").filter(F.col("actual_days").isNotNull())
+    rows = known_members(fact, "customer_geo_key", "seller_geo_key").filter(F.col("actual_days").isNotNull())
     geo = geography.filter(F.col("geo_key") != UNKNOWN_KEY)
     cust = geo.select(F.col("geo_key").alias("customer_geo_key"), F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lng"))
     sell = geo.select(F.col("geo_key").alias("seller_geo_key"), F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lng"))
@@ -339,7 +353,7 @@ def payment_mix_by_month(fact: DataFrame, payment_type: DataFrame) -> DataFrame:
 
 def review_score_by_category(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Per-item mean review score and share of low (1 or 2) scores per category."""
-    rows = _known(fact, "product_key").filter(F.col("review_score").isNotNull())
+    rows = known_members(fact, "product_key").filter(F.col("review_score").isNotNull())
     joined = star_join(rows, product, "product_key", {"category": "category"})
     return (
         joined.groupBy("category")
@@ -372,7 +386,7 @@ def weekday_sales(fact: DataFrame) -> DataFrame:
 def repeat_buyer_share_by_state(fact: DataFrame, customer: DataFrame) -> DataFrame:
     """Share of persons with two or more orders, per customer state."""
     joined = star_join(
-        _known(fact, "customer_key"),
+        known_members(fact, "customer_key"),
         customer,
         "customer_key",
         {"state": "state", "customer_unique_id": "customer_unique_id"},
@@ -393,7 +407,7 @@ def repeat_buyer_share_by_state(fact: DataFrame, customer: DataFrame) -> DataFra
 def cancellation_rate_by_category(fact: DataFrame, product: DataFrame, status: DataFrame) -> DataFrame:
     """Share of items in cancelled orders per product category."""
     canceled = F.broadcast(status.filter(F.col("status") == "canceled").select("status_key", F.lit(True).alias("_canceled")))
-    rows = star_join(_known(fact, "product_key"), product, "product_key", {"category": "category"})
+    rows = star_join(known_members(fact, "product_key"), product, "product_key", {"category": "category"})
     rows = rows.join(canceled, "status_key", "left")
     return (
         rows.groupBy("category")
@@ -423,7 +437,7 @@ def delivery_month_volume(fact: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def installments_by_category(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Mean instalment count and share of items paid in several instalments, per category."""
-    rows = _known(fact, "product_key").filter(F.col("installments").isNotNull())
+    rows = known_members(fact, "product_key").filter(F.col("installments").isNotNull())
     joined = star_join(rows, product, "product_key", {"category": "category"})
     return (
         joined.groupBy("category")
@@ -451,7 +465,7 @@ def approx_persons_by_state(fact: DataFrame, customer: DataFrame) -> DataFrame:
     never gathers its person ids in one place.
     """
     joined = star_join(
-        _known(fact, "customer_key"),
+        known_members(fact, "customer_key"),
         customer,
         "customer_key",
         {"state": "state", "customer_unique_id": "customer_unique_id"},
@@ -464,7 +478,7 @@ def approx_persons_by_state(fact: DataFrame, customer: DataFrame) -> DataFrame:
 
 def delivery_days_quantiles(fact: DataFrame, seller: DataFrame) -> DataFrame:
     """Exact items and approximate median and 90th percentile of delivery days per seller state."""
-    delivered = _known(fact, "seller_key").filter(F.col("actual_days").isNotNull())
+    delivered = known_members(fact, "seller_key").filter(F.col("actual_days").isNotNull())
     joined = star_join(delivered, seller, "seller_key", {"state": "state"})
     q = F.percentile_approx("actual_days", [0.5, 0.9], QUANTILE_ACCURACY)
     return (
