@@ -30,11 +30,22 @@ def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def count_orphans(child: DataFrame, child_col, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Single-row ``orphans``: child rows with a non-NULL reference missing from the parent."""
+    """Single-row ``orphans``: child rows with a non-NULL reference missing from the parent.
+
+    References are counted per value before the anti-join (partial aggregation
+    before the shuffle), so a value carried by a large share of the child rows
+    travels as one count per partition.
+    """
     c = F.col(child_col) if isinstance(child_col, str) else child_col
-    refs = child.select(c.alias("_ref")).filter(F.col("_ref").isNotNull())
+    refs = (
+        child.select(c.alias("_ref"))
+        .filter(F.col("_ref").isNotNull())
+        .groupBy("_ref")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
     keys = parent.select(F.col(parent_col).alias("_ref")).distinct()
-    return refs.join(keys, "_ref", "left_anti").agg(F.count(F.lit(1)).alias("orphans"))
+    missing = refs.join(keys, "_ref", "left_anti")
+    return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("orphans"))
 
 
 def check_unmatched(fact: DataFrame, keys: Sequence[str], unknown: int = -1) -> DataFrame:

@@ -14,17 +14,28 @@ from pyspark.sql import functions as F
 
 from starmart.schemas import UNKNOWN_KEY
 
-# Largest dimension, in rows, that is shipped to every executor.
+# Largest dimension, in rows, that is shipped to every executor; a session can
+# change it with the setting below.
 DEFAULT_BROADCAST_ROWS = 500_000
+BROADCAST_ROWS_SETTING = "starmart.broadcast.maxRows"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
+def broadcast_limit(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, None)
+    return int(value) if value else DEFAULT_BROADCAST_ROWS
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None, rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
-    ``rows`` is a row count already measured (for example while the rows were
-    numbered); without it the rows are counted, stopping after ``max_rows + 1``.
-    Larger inputs are returned unchanged and joined with a shuffle.
+    ``max_rows`` defaults to the session's ``starmart.broadcast.maxRows``
+    (500,000). ``rows`` is a row count already measured (for example while the
+    rows were numbered); without it the rows are counted, stopping after
+    ``max_rows + 1``. Larger inputs are returned unchanged and joined with a
+    shuffle.
     """
+    if max_rows is None:
+        max_rows = broadcast_limit(df)
     if rows is None:
         rows = df.limit(max_rows + 1).count()
     if rows <= max_rows:
