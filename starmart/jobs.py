@@ -33,6 +33,18 @@ from starmart.sources.sinks import Warehouse
 from starmart.sources.tables import Sources, read_sources
 
 
+# The loaded dimensions behind each optional group of fact columns.
+PART_DIMENSIONS = {
+    "customer": ("customer",),
+    "customer_geo": ("customer", "geography"),
+    "product": ("product",),
+    "seller": ("seller",),
+    "seller_geo": ("seller", "geography"),
+    "payments": (),
+    "reviews": (),
+}
+
+
 @dataclass(frozen=True)
 class SalesModel:
     """Sources, staged tables, keyed dimensions and the planned fact."""
@@ -52,7 +64,8 @@ def sales_model(spark: SparkSession, root: str, parts=ALL_PARTS) -> SalesModel:
     """
     sources = read_sources(spark, root)
     staged = staged_tables(sources)
-    dims = build_dimensions(spark, sources)
+    needed = sorted({name for part in parts for name in PART_DIMENSIONS[part]})
+    dims = build_dimensions(spark, sources).prefetch(needed)
     return SalesModel(sources, staged, dims, fact_lines(staged, dims, parts))
 
 

@@ -10,6 +10,7 @@ partitions plus its position in its own partition.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,11 +48,17 @@ def number_ranged(ranged: DataFrame, key: str, start: int = 1) -> DataFrame:
 
 def number_ranged_with_count(ranged: DataFrame, key: str, start: int = 1) -> tuple[DataFrame, int]:
     """Like :func:`number_ranged`, also returning the number of rows numbered."""
+    mid = F.monotonically_increasing_id()
+    parts = ranged.select(F.shiftright(mid, _POSITION_BITS).cast("int").alias("_part"))
+    counts = dict(parts.groupBy("_part").count().collect())
+    return _number_with_counts(ranged, key, counts, start)
+
+
+def _number_with_counts(ranged: DataFrame, key: str, counts: Mapping[int, int], start: int) -> tuple[DataFrame, int]:
     mid = F.monotonically_increasing_id()
     positioned = ranged.withColumn("_part", F.shiftright(mid, _POSITION_BITS).cast("int")).withColumn(
         "_pos", mid.bitwiseAND(F.lit(_POSITION_MASK))
     )
-    counts = dict(positioned.groupBy("_part").count().collect())
     offsets: list[int] = []
     running = start
     for part in range(max(counts) + 1 if counts else 0):
@@ -97,3 +104,83 @@ def with_unknown_member(dim: DataFrame, key: str, values: Mapping[str, object],
             row.append(F.lit(None).cast(types[name]).alias(name))
     member = dim.sparkSession.range(1).select(*row)
     return dim.unionByName(member)
+
+
+@dataclass(frozen=True)
+class RangeProfile:
+    """What one pass over a range-checkpointed DataFrame found.
+
+    ``rows`` maps partition index to row count, ``repeated`` counts rows whose
+    key equals the previous row's key (the data is sorted, so every repeated
+    key is adjacent), and ``flags`` counts rows where each named check holds.
+    """
+
+    rows: dict[int, int]
+    repeated: int
+    flags: dict[str, int]
+
+
+def profile_ranged(ranged: DataFrame, keys: Sequence[str], checks: Mapping[str, Column] | None = None) -> RangeProfile:
+    """Count rows per partition, adjacent repeated keys and check hits in one narrow pass.
+
+    Each partition streams its key columns (and one boolean per check) through
+    Arrow; only one summary row per partition reaches the driver. Equal keys
+    always share a range partition and sit next to each other, so comparing
+    neighbours finds every repeat; this replaces a shuffle of every key for
+    the uniqueness check.
+    """
+    checks = dict(checks or {})
+    key_cols = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
+    flag_cols = [F.coalesce(c, F.lit(False)).alias(f"_f{i}") for i, c in enumerate(checks.values())]
+    prepared = ranged.select(*key_cols, *flag_cols)
+    n_keys, n_flags = len(keys), len(checks)
+    schema = "part long, rows long, repeated long" + "".join(
+        f", f{i} long" for i in range(n_flags)
+    )
+
+    def summarise(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        rows = repeated = 0
+        flags = [0] * n_flags
+        previous = None
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            cols = [batch.column(i) for i in range(n_keys)]
+            if n > 1:
+                same = None
+                for c in cols:
+                    eq = pc.equal(c.slice(1), c.slice(0, n - 1))
+                    same = eq if same is None else pc.and_(same, eq)
+                repeated += pc.sum(pc.cast(pc.fill_null(same, False), pa.int64())).as_py() or 0
+            head = tuple(c[0].as_py() for c in cols)
+            if previous is not None and None not in head and head == previous:
+                repeated += 1
+            previous = tuple(c[n - 1].as_py() for c in cols)
+            for i in range(n_flags):
+                flags[i] += pc.sum(pc.cast(batch.column(n_keys + i), pa.int64())).as_py() or 0
+            rows += n
+        row = {"part": part, "rows": rows, "repeated": repeated}
+        row.update({f"f{i}": flags[i] for i in range(n_flags)})
+        yield pa.RecordBatch.from_pylist([row])
+
+    summaries = prepared.mapInArrow(summarise, schema).collect()
+    totals = [0] * n_flags
+    for s in summaries:
+        for i in range(n_flags):
+            totals[i] += s[f"f{i}"]
+    return RangeProfile(
+        rows={s["part"]: s["rows"] for s in summaries},
+        repeated=sum(s["repeated"] for s in summaries),
+        flags=dict(zip(checks, totals)),
+    )
+
+
+def number_profiled(ranged: DataFrame, key: str, profile: RangeProfile, start: int = 1) -> DataFrame:
+    """Number a range-checkpointed DataFrame from partition counts already measured."""
+    return _number_with_counts(ranged, key, profile.rows, start)[0]

@@ -9,17 +9,25 @@ collides with the unknown member or a value over its column limit fails.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import dates
 from starmart.functions.text import clean_text, map_columns
 from starmart.operators.aggregates import centroid_component, first_non_null
-from starmart.operators.checks import DataQualityError, check_unique, require_empty
+from starmart.operators.checks import DataQualityError, require_empty
 from starmart.operators.joins import broadcast_if_small
-from starmart.operators.keys import number_ranged_with_count, range_checkpoint, with_unknown_member
+from starmart.operators.keys import (
+    RangeProfile,
+    number_profiled,
+    number_ranged_with_count,
+    profile_ranged,
+    range_checkpoint,
+    with_unknown_member,
+)
 from starmart.schemas import (
     CALENDAR_END,
     CALENDAR_START,
@@ -34,6 +42,7 @@ from starmart.schemas import (
     UNKNOWN_PRODUCT,
     UNKNOWN_SELLER,
 )
+from starmart.session import run_concurrently
 from starmart.sources.tables import INPUT_ORDER, Sources
 
 UNKNOWN_ID = "N/A"
@@ -79,19 +88,22 @@ def payment_type_dimension(spark: SparkSession) -> DataFrame:
 
 
 # -- loaded dimensions ----------------------------------------------------
-def validate_source(
-    df: DataFrame, natural_key: str, limits: Mapping[str, int], what: str, forbidden: str = UNKNOWN_ID
-) -> None:
-    """Fail on missing, repeated or reserved keys and on values over their limits."""
-    checks = [
-        F.count_if(F.col(natural_key).isNull()).alias(f"missing {natural_key}"),
-        F.count_if(F.col(natural_key) == forbidden).alias(f"{natural_key} equal to {forbidden!r}"),
-    ] + [F.count_if(F.length(c) > n).alias(f"{c} longer than {n}") for c, n in limits.items()]
-    row = df.agg(*checks).first().asDict()
-    bad = {k: v for k, v in row.items() if v}
+def source_checks(natural_key: str, limits: Mapping[str, int], forbidden: str = UNKNOWN_ID) -> dict[str, Column]:
+    """Row-level rules of a dimension source: present key, unreserved key, values within limits."""
+    checks = {
+        f"missing {natural_key}": F.col(natural_key).isNull(),
+        f"{natural_key} equal to {forbidden!r}": F.col(natural_key) == forbidden,
+    }
+    checks.update({f"{c} longer than {n}": F.length(c) > n for c, n in limits.items()})
+    return checks
+
+
+def raise_on_violations(profile: RangeProfile, what: str, key_label: str) -> None:
+    bad = {k: v for k, v in profile.flags.items() if v}
+    if profile.repeated:
+        bad[f"repeated {key_label}"] = profile.repeated
     if bad:
         raise DataQualityError(f"{what}: {bad}")
-    require_empty(check_unique(df, [natural_key]), f"{what}: repeated {natural_key}")
 
 
 def keyed_dimension(
@@ -106,13 +118,18 @@ def keyed_dimension(
 ) -> tuple[DataFrame, int]:
     """Validate ``src``, number it by ``natural_key`` and add the unknown member.
 
-    Returns the dimension and its number of rows, unknown member included.
+    One pass over the range-checkpointed rows counts each partition, finds
+    repeated keys and applies the row rules; nothing is numbered or returned
+    when a rule fails. Returns the dimension and its number of rows, unknown
+    member included.
     """
     ranged = range_checkpoint(src, [natural_key])
+    checks = source_checks(natural_key, limits, forbidden) if validate else {}
+    profile = profile_ranged(ranged, [natural_key], checks)
     if validate:
-        validate_source(ranged, natural_key, limits, what, forbidden)
-    keyed, rows = number_ranged_with_count(ranged, key)
-    return with_unknown_member(keyed.select(key, *src.columns), key, unknown), rows + 1
+        raise_on_violations(profile, what, natural_key)
+    keyed = number_profiled(ranged, key, profile).select(key, *src.columns)
+    return with_unknown_member(keyed, key, unknown), sum(profile.rows.values()) + 1
 
 
 def customer_source(customers: DataFrame) -> DataFrame:
@@ -298,19 +315,26 @@ class Dimensions:
         self._builders = dict(builders)
         self._tables: dict[str, DataFrame] = {}
         self._rows: dict[str, int] = {}
+        self._locks = {name: threading.Lock() for name in self._builders}
 
     @classmethod
     def of(cls, **tables: DataFrame) -> "Dimensions":
         return cls({name: (lambda df=df: df) for name, df in tables.items()})
 
     def get(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            built = self._builders[name]()
-            if isinstance(built, tuple):
-                built, self._rows[name] = built
-            self._tables[name] = built
+        with self._locks[name]:
+            if name not in self._tables:
+                built = self._builders[name]()
+                if isinstance(built, tuple):
+                    built, self._rows[name] = built
+                self._tables[name] = built
         return self._tables[name]
 
+    def prefetch(self, names) -> "Dimensions":
+        """Build the named dimensions now, as concurrent Spark jobs."""
+        run_concurrently({name: (lambda n=name: self.get(n)) for name in names})
+        return self
+
     def rows(self, name: str) -> int | None:
         """Row count of a built dimension when it is already known."""
         self.get(name)

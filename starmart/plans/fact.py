@@ -18,14 +18,17 @@ from starmart.functions import dates
 from starmart.functions.parse import parse_int, parse_money, parse_timestamp
 from starmart.functions.text import pad_zip
 from starmart.operators.aggregates import dominant_value
-from starmart.operators.checks import DataQualityError, check_unique, require_empty
+from starmart.operators.checks import DataQualityError, require_empty
 from starmart.operators.joins import lookup_key
-from starmart.operators.keys import number_ranged, range_checkpoint
+from starmart.operators.keys import number_profiled, profile_ranged, range_checkpoint
 from starmart.plans.dimensions import Dimensions
 from starmart.plans.staging import parse_errors
+from starmart.session import run_concurrently
 from starmart.schemas import CALENDAR_END, CALENDAR_START, FACT_COLUMNS, UNKNOWN_KEY
 
 FACT_GRAIN = ("order_id", "item_no")
+# Dimensions the full fact looks keys up in.
+LOOKUP_DIMENSIONS = ("customer", "seller", "product", "geography")
 
 
 # -- typed staging ----------------------------------------------------------
@@ -228,23 +231,16 @@ def require_parsable(staged: dict[str, DataFrame]) -> None:
     require_empty(parse_errors(staged), "staged values that do not parse")
 
 
-def validate_items(items: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> None:
-    """Fail on a repeated or missing grain, a missing purchase or a date outside the calendar.
-
-    ``items`` are the fact's item rows with their order's date keys.
-    """
+def item_checks(start=CALENDAR_START, end=CALENDAR_END) -> dict[str, F.Column]:
+    """Row rules of the fact's item rows: a present grain, a purchase date and dates in the calendar."""
     lo, hi = int(start.strftime("%Y%m%d")), int(end.strftime("%Y%m%d"))
     p, d = F.col("purchase_date_key"), F.col("delivery_date_key")
-    row = items.agg(
-        F.count_if(p.isNull()).alias("missing purchase date"),
-        F.count_if((p < lo) | (p > hi)).alias("purchase outside the calendar"),
-        F.count_if((d != UNKNOWN_KEY) & ((d < lo) | (d > hi))).alias("delivery outside the calendar"),
-        F.count_if(F.col("order_id").isNull() | F.col("item_no").isNull()).alias("missing grain"),
-    ).first().asDict()
-    bad = {k: v for k, v in row.items() if v}
-    if bad:
-        raise DataQualityError(f"sales fact: {bad}")
-    require_empty(check_unique(items, list(FACT_GRAIN)), "sales fact: repeated (order_id, item_no)")
+    return {
+        "missing purchase date": p.isNull(),
+        "purchase outside the calendar": (p < lo) | (p > hi),
+        "delivery outside the calendar": (d != UNKNOWN_KEY) & ((d < lo) | (d > hi)),
+        "missing grain": F.col("order_id").isNull() | F.col("item_no").isNull(),
+    }
 
 
 def keyed_items(
@@ -264,9 +260,14 @@ def keyed_items(
     )
     items = typed_items(staged["order_items"]).join(order_dates, "order_id", "inner")
     ranged = range_checkpoint(items, list(FACT_GRAIN))
+    profile = profile_ranged(ranged, list(FACT_GRAIN), item_checks() if validate else {})
     if validate:
-        validate_items(ranged)
-    return number_ranged(ranged, "sale_key", start).drop("purchase_date_key", "delivery_date_key")
+        bad = {k: v for k, v in profile.flags.items() if v}
+        if profile.repeated:
+            bad["repeated (order_id, item_no)"] = profile.repeated
+        if bad:
+            raise DataQualityError(f"sales fact: {bad}")
+    return number_profiled(ranged, "sale_key", profile, start).drop("purchase_date_key", "delivery_date_key")
 
 
 def sales_fact(
@@ -281,8 +282,11 @@ def sales_fact(
     Staged text is checked to parse, the item grain and the calendar range are
     checked on the keyed items, and only then is the fact planned.
     """
-    if validate:
-        require_parsable(staged if orders is None else dict(staged, market_orders=orders))
-    keyed = keyed_items(staged, start=start, validate=validate, orders=orders)
     chosen = staged if orders is None else dict(staged, market_orders=orders)
+    steps = {"keyed": lambda: keyed_items(staged, start=start, validate=validate, orders=orders)}
+    if validate:
+        steps = {"parsable": lambda: require_parsable(chosen), **steps}
+    for name in LOOKUP_DIMENSIONS:
+        steps[name] = lambda n=name: dims.get(n)
+    keyed = run_concurrently(steps)["keyed"]
     return fact_lines(chosen, dims, ALL_PARTS, items=keyed).select(*FACT_COLUMNS)

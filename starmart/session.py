@@ -48,3 +48,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the checkpoint root for one run's files."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks):
+    """Run independent driver-side steps as concurrent Spark jobs; return their results.
+
+    ``tasks`` maps names to zero-argument callables. Spark schedules jobs
+    submitted from several driver threads side by side, so small jobs fill
+    executor slots that one job alone would leave idle. Every task runs to the
+    end; the first failure (in ``tasks`` order) is then raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        for future in futures.values():
+            future.exception()
+    return {name: future.result() for name, future in futures.items()}
