@@ -331,3 +331,20 @@ def low_review_model(spark: SparkSession, root: str) -> DataFrame:
 def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
     """Probability, known at purchase, that each order is delivered after its promise."""
     return models.late_delivery_scores(model_features(spark, root))
+
+
+# -- further business views -------------------------------------------------------
+def freight_ratio_by_category(spark: SparkSession, root: str) -> DataFrame:
+    m = sales_model(spark, root, {"product"})
+    return marts.freight_ratio_by_category(m.fact, m.dims.product)
+
+
+def seller_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    m = sales_model(spark, root, {"seller"})
+    return marts.seller_revenue_share(m.fact, m.dims.seller)
+
+
+def revenue_by_category_en(spark: SparkSession, root: str) -> DataFrame:
+    m = sales_model(spark, root, {"product"})
+    names = default_category(translate_category(m.sources.products, m.sources.category_translation))
+    return marts.revenue_by_category_en(m.fact, m.dims.product, names)

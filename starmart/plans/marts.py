@@ -21,6 +21,7 @@ from starmart.functions import dates
 from starmart.functions.numeric import exact_mean, money_sum, ratio_pct
 from starmart.operators.aggregates import item_and_order_counts
 from starmart.operators.joins import broadcast_if_small
+from starmart.operators.keys import add_surrogate_key
 from starmart.operators.ordering import sort_key, top_k
 from starmart.schemas import UNKNOWN_KEY
 
@@ -491,3 +492,61 @@ def delivery_days_quantiles(fact: DataFrame, seller: DataFrame) -> DataFrame:
             F.col("_q")[1].cast("int").alias("p90_days"),
         )
     )
+
+
+# -- further business views -------------------------------------------------------
+def freight_ratio_by_category(fact: DataFrame, product: DataFrame) -> DataFrame:
+    """Revenue, freight and freight as a percentage of revenue per category of known products."""
+    joined = star_join(known_members(fact, "product_key"), product, "product_key", {"category": "category"})
+    return (
+        joined.groupBy("category")
+        .agg(F.count(F.lit(1)).alias("items"), _revenue(), money_sum("freight").alias("freight"))
+        .select(
+            "category",
+            "items",
+            "revenue",
+            "freight",
+            F.round(F.try_divide(F.col("freight") * 100, F.col("revenue")), 2).cast("decimal(12,2)").alias("freight_pct"),
+        )
+    )
+
+
+def seller_revenue_share(fact: DataFrame, seller: DataFrame) -> DataFrame:
+    """Revenue per known seller, its share of all known sellers' revenue, and its rank.
+
+    The total is one number computed first. Ranks follow revenue, highest
+    first (sellers without revenue last), ties to the smaller seller id; they
+    are assigned by range partitioning and per-partition offsets, so no single
+    task sorts every seller.
+    """
+    per_seller = (
+        known_members(fact, "seller_key").groupBy("seller_key").agg(money_sum("price").alias("revenue"))
+    )
+    rows = star_join(per_seller, seller, "seller_key", {"seller_id": "seller_id", "state": "state"})
+    total = rows.agg(F.sum("revenue")).first()[0]
+    ordered = rows.select(
+        "seller_id",
+        "state",
+        "revenue",
+        F.col("revenue").isNull().alias("_no_revenue"),
+        (-F.col("revenue")).alias("_neg_revenue"),
+    )
+    ranked = add_surrogate_key(ordered, "rank", ["_no_revenue", "_neg_revenue", "seller_id"])
+    share = F.round(F.try_divide(F.col("revenue") * 100, F.lit(total).cast("decimal(20,2)")), 2)
+    return ranked.select(
+        F.col("rank").cast("int").alias("rank"), "seller_id", "state", "revenue", share.cast("decimal(5,2)").alias("share_pct")
+    )
+
+
+def revenue_by_category_en(fact: DataFrame, product: DataFrame, names: DataFrame) -> DataFrame:
+    """Items, orders and revenue per English category name of known products.
+
+    ``names`` is the opt-in translated and defaulted category list (product
+    id, category, category_en); products without a category or translation
+    fall under ``unknown``.
+    """
+    english = product.select("product_key", "product_id").join(names.select("product_id", "category_en"), "product_id")
+    joined = star_join(known_members(fact, "product_key"), english, "product_key", {"category_en": "category_en"})
+    return joined.groupBy("category_en").agg(*item_and_order_counts(), _revenue()).select(
+        "category_en", "items", "orders", "revenue"
+    )
