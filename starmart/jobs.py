@@ -16,16 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import load, marts, models, operations, quality
-from starmart.plans.dimensions import (
-    Dimensions,
-    build_dimensions,
-    customer_dimension,
-    default_category,
-    geography_dimension,
-    product_dimension,
-    seller_dimension,
-    translate_category,
-)
+from starmart.plans.dimensions import Dimensions, build_dimensions, default_category, translate_category
 from starmart.plans.fact import ALL_PARTS, fact_lines, order_level, sales_fact
 from starmart.plans.staging import staged_tables
 from starmart.session import scratch_path
