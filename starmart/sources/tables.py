@@ -18,13 +18,20 @@ from starmart.schemas import TEXT_SOURCES, TYPED_SOURCES
 INPUT_ORDER = "_input_order"
 
 
-def read_parquet_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``{root}/{name}.parquet`` with the columns of its source layout."""
-    path = f"{root.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path)
+def source_schema(name: str) -> str:
+    """The fixed layout of source table ``name`` as a DDL schema string."""
     if name in TEXT_SOURCES:
-        return df.select(*[F.col(c).cast("string").alias(c) for c in TEXT_SOURCES[name]])
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in TYPED_SOURCES[name]])
+        return ", ".join(f"`{c}` string" for c in TEXT_SOURCES[name])
+    return ", ".join(f"`{c}` {t}" for c, t in TYPED_SOURCES[name])
+
+
+def read_parquet_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read ``{root}/{name}.parquet`` with its fixed source layout.
+
+    The schema is given, not inferred, so no file footers are read while
+    planning, and only the layout's columns can be selected.
+    """
+    return spark.read.schema(source_schema(name)).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def with_input_order(df: DataFrame) -> DataFrame:
@@ -69,9 +76,5 @@ def read_sources(spark: SparkSession, root: str) -> Sources:
     which decides the first city and state of each postal prefix.
     """
     tables = {name: read_parquet_table(spark, root, name) for name in (*TEXT_SOURCES, *TYPED_SOURCES)}
-    geo_path = f"{root.rstrip('/')}/geolocation.parquet"
-    geo = spark.read.parquet(geo_path)
-    tables["geolocation"] = with_input_order(geo).select(
-        *[F.col(c).cast(t).alias(c) for c, t in TYPED_SOURCES["geolocation"]], INPUT_ORDER
-    )
+    tables["geolocation"] = with_input_order(tables["geolocation"])
     return Sources(**tables)
