@@ -26,15 +26,17 @@ _POSITION_MASK = (1 << _POSITION_BITS) - 1
 def range_checkpoint(df: DataFrame, order_by: Sequence[str], num_partitions: int | None = None) -> DataFrame:
     """Range partition on ``order_by``, sort each partition and checkpoint.
 
-    The checkpoint lives in the session's shared checkpoint folder and cuts the
+    Without ``num_partitions`` adaptive execution sizes the partitions from
+    the measured data (merging only neighbouring ranges, so the order holds);
+    a small dimension becomes one partition and a large fact many. The
+    checkpoint lives in the session's shared checkpoint folder and cuts the
     lineage, so later jobs see exactly the same partitions and row order even
     if executors are lost.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
     cols = [F.col(c) for c in order_by]
-    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    parted = df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
+    return parted.sortWithinPartitions(*cols).checkpoint(eager=True)
 
 
 def number_ranged(ranged: DataFrame, key: str, start: int = 1) -> DataFrame:
