@@ -49,10 +49,18 @@ def stage_table(sources: Sources, wh: Warehouse, source: str) -> DataFrame:
     return wh.replace_table(staged, wh.staging, STAGING_TABLES[source])
 
 
+def staging_builds(sources: Sources, wh: Warehouse) -> list:
+    staged = staged_tables(sources)
+    return [(wh.staging, STAGING_TABLES[s], (lambda s=s: staged[s])) for s in STAGING_TABLES]
+
+
 def load_staging(sources: Sources, wh: Warehouse) -> DataFrame:
-    """Replace the four staging tables in order and report their row counts."""
-    for source in STAGING_TABLES:
-        stage_table(sources, wh, source)
+    """Replace the four staging tables in order and report their row counts.
+
+    The four writes run concurrently; the tables are committed in order and
+    the first failure stops the rest from being committed.
+    """
+    wh.replace_in_order(staging_builds(sources, wh))
     return wh.row_counts({name: (wh.staging, name) for name in STAGING_TABLES.values()})
 
 
@@ -61,31 +69,45 @@ def read_staging(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 # -- dimensions ---------------------------------------------------------------
+def fixed_builds(spark: SparkSession, wh: Warehouse) -> list:
+    return [
+        (wh.warehouse, "dim_date", lambda: calendar(spark)),
+        (wh.warehouse, "dim_order_status", lambda: status_dimension(spark)),
+        (wh.warehouse, "dim_payment_type", lambda: payment_type_dimension(spark)),
+    ]
+
+
 def seed_fixed_dimensions(spark: SparkSession, wh: Warehouse) -> None:
     """Write the calendar and the two code lists, each with its unknown member."""
-    wh.replace_table(calendar(spark), wh.warehouse, "dim_date")
-    wh.replace_table(status_dimension(spark), wh.warehouse, "dim_order_status")
-    wh.replace_table(payment_type_dimension(spark), wh.warehouse, "dim_payment_type")
+    wh.replace_in_order(fixed_builds(spark, wh))
 
 
-def load_dimension(sources: Sources, wh: Warehouse, table: str) -> DataFrame:
-    builders = {
+def dimension_builders(sources: Sources) -> dict:
+    return {
         "dim_customer": lambda: customer_dimension(sources.customers),
         "dim_seller": lambda: seller_dimension(sources.sellers),
         "dim_product": lambda: product_dimension(sources.products),
         "dim_geography": lambda: geography_dimension(sources.geolocation),
     }
-    return wh.replace_table(builders[table](), wh.warehouse, table)
+
+
+def load_dimension(sources: Sources, wh: Warehouse, table: str) -> DataFrame:
+    return wh.replace_table(dimension_builders(sources)[table](), wh.warehouse, table)
+
+
+def dimension_builds(sources: Sources, wh: Warehouse) -> list:
+    builders = dimension_builders(sources)
+    return [(wh.warehouse, t, builders[t]) for t in DIMENSION_TABLES]
 
 
 def load_dimensions(sources: Sources, wh: Warehouse) -> DataFrame:
     """Load customer, seller, product and geography in order; report row counts.
 
-    A failing dimension raises before its table is replaced, so later ones are
-    not attempted.
+    The four dimensions are validated, keyed and written concurrently, then
+    committed in order: a failing dimension stops itself and every later one
+    from replacing its table, as a one-by-one load would.
     """
-    for table in DIMENSION_TABLES:
-        load_dimension(sources, wh, table)
+    wh.replace_in_order(dimension_builds(sources, wh))
     return wh.row_counts({t: (wh.warehouse, t) for t in DIMENSION_TABLES})
 
 
@@ -142,9 +164,9 @@ def build_warehouse(spark: SparkSession, sources: Sources, wh: Warehouse) -> Dat
     Returns the row counts of the loaded dimensions and the fact.
     """
     wh.reset()
-    seed_fixed_dimensions(spark, wh)
-    load_dimensions(sources, wh)
-    load_staging(sources, wh)
+    # Fixed dimensions, loaded dimensions and staging tables are independent:
+    # they are written together and committed in that order.
+    wh.replace_in_order(fixed_builds(spark, wh) + dimension_builds(sources, wh) + staging_builds(sources, wh))
     build_fact(wh)
     publish_marts(spark, wh)
     return warehouse_counts(wh)

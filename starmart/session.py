@@ -50,20 +50,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def run_concurrently(tasks):
+def run_concurrently(tasks, return_exceptions: bool = False):
     """Run independent driver-side steps as concurrent Spark jobs; return their results.
 
     ``tasks`` maps names to zero-argument callables. Spark schedules jobs
     submitted from several driver threads side by side, so small jobs fill
     executor slots that one job alone would leave idle. Every task runs to the
-    end; the first failure (in ``tasks`` order) is then raised.
+    end; then the first failure (in ``tasks`` order) is raised, or with
+    ``return_exceptions`` failures are returned in place of results.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    if len(tasks) <= 1:
-        return {name: fn() for name, fn in tasks.items()}
+    if not tasks:
+        return {}
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
         futures = {name: pool.submit(fn) for name, fn in tasks.items()}
         for future in futures.values():
             future.exception()
+    if return_exceptions:
+        return {name: future.exception() or future.result() for name, future in futures.items()}
     return {name: future.result() for name, future in futures.items()}

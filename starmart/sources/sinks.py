@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,11 +70,37 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{_quote(path)}'")
         return self.spark.table(qualified)
 
-    def replace_table(self, df: DataFrame, namespace: str, table: str) -> DataFrame:
-        """Write ``df`` as a new version and swap the table to it. Safe to repeat."""
+    def write_version(self, df: DataFrame, namespace: str, table: str) -> str:
+        """Write ``df`` as a new, not yet visible version of a table; return its folder."""
         path = self.new_version_path(namespace, table)
         df.write.mode("errorifexists").parquet(path)
-        return self.point_to(namespace, table, path)
+        return path
+
+    def replace_table(self, df: DataFrame, namespace: str, table: str) -> DataFrame:
+        """Write ``df`` as a new version and swap the table to it. Safe to repeat."""
+        return self.point_to(namespace, table, self.write_version(df, namespace, table))
+
+    def replace_in_order(self, builds: Sequence[tuple[str, str, Callable[[], DataFrame]]]) -> None:
+        """Replace several tables, committing them in the given order.
+
+        Each ``(namespace, table, build)`` is built and written as a new
+        version concurrently with the others; the catalog entries are then
+        swapped in order, stopping at the first table whose build or write
+        failed. Tables after a failure keep their previous contents, exactly as
+        if the loads had run one after another.
+        """
+        from starmart.session import run_concurrently
+
+        ensured = self.ensure()
+        tasks = {
+            (ns, table): (lambda ns=ns, table=table, build=build: ensured.write_version(build(), ns, table))
+            for ns, table, build in builds
+        }
+        written = run_concurrently(tasks, return_exceptions=True)
+        for (ns, table), outcome in written.items():
+            if isinstance(outcome, BaseException):
+                raise outcome
+            self.point_to(ns, table, outcome)
 
     def append_table(self, df: DataFrame, namespace: str, table: str) -> DataFrame:
         """Append ``df`` to the current version of a table, matching columns by position.
