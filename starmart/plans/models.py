@@ -9,7 +9,7 @@ models can be scored on orders they never saw.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -80,8 +80,10 @@ def _pipeline(numeric: list[str], label: str, seed: int) -> Pipeline:
     assembler = VectorAssembler(
         inputCols=numeric + [f"{c}_vec" for c in CATEGORICAL], outputCol="features", handleInvalid="keep"
     )
-    gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=20, maxDepth=4, seed=seed)
-    return Pipeline(stages=[*indexers, encoder, assembler, gbt])
+    forest = RandomForestClassifier(
+        labelCol=label, featuresCol="features", numTrees=60, maxDepth=6, minInstancesPerNode=5, seed=seed
+    )
+    return Pipeline(stages=[*indexers, encoder, assembler, forest])
 
 
 def _positive_probability(scored: DataFrame, out: str) -> DataFrame:

@@ -64,8 +64,9 @@ def stream_daily_deliveries(spark: SparkSession, landing: str, sink: str, checkp
     """Delivered and late orders per delivery day, from orders arriving in any order.
 
     A streaming aggregation without watermark keeps one state row per day,
-    which the calendar bounds. Each micro-batch rewrites the complete daily
-    table, so replaying a batch after a failure writes the same result.
+    which the calendar bounds. Each micro-batch writes the complete daily
+    table into its own ``batch`` partition, committed atomically; readers use
+    the newest partition, and replaying a batch rewrites the same partition.
     """
     orders = typed_orders(stage(read_landing(spark, landing, ORDERS_COLUMNS), ORDERS_COLUMNS))
     daily = (
@@ -78,13 +79,22 @@ def stream_daily_deliveries(spark: SparkSession, landing: str, sink: str, checkp
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        (
+            batch.withColumn("batch", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(sink)
+        )
 
     return _run(daily.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
 
 
 def read_daily_deliveries(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select("delivery_date", "delivered", "late")
+    """The daily table of the newest committed batch."""
+    written = spark.read.parquet(sink)
+    newest = written.agg(F.max("batch")).first()[0]
+    return written.filter(F.col("batch") == newest).select("delivery_date", "delivered", "late")
 
 
 # -- review scores ----------------------------------------------------------------
