@@ -65,8 +65,16 @@ def days_between(start: str | Column, end: str | Column) -> Column:
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Exact seconds from ``start`` to ``end`` as a decimal, negative when reversed."""
+    """Exact seconds from ``start`` to ``end`` as a decimal, negative when reversed.
+
+    The timestamps carry no time zone, so the difference is taken on their
+    wall-clock values and never shifts with the session's zone or its
+    daylight-saving changes.
+    """
     s, e = _col(start), _col(end)
-    return (F.unix_timestamp(e.cast("timestamp")) - F.unix_timestamp(s.cast("timestamp"))).cast(
-        "decimal(20,0)"
-    )
+    days = F.datediff(e.cast("date"), s.cast("date")).cast("long")
+    return (days * 86400 + _second_of_day(e) - _second_of_day(s)).cast("decimal(20,0)")
+
+
+def _second_of_day(c: Column) -> Column:
+    return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,8 +33,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     The limit is the feature here; the input is a small mart result.
     """
     ranked = df.orderBy(*order).limit(k)
-    from pyspark.sql import Window
-
     return ranked.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 

@@ -9,8 +9,6 @@ and swapped in (see :meth:`Warehouse.replace_table`).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +53,3 @@ def scd0_insert(dim: DataFrame, batch: DataFrame, key: str, natural_key: str) ->
     unseen = batch.join(members.select(natural_key), natural_key, "left_anti")
     new = add_surrogate_key(unseen, key, [natural_key], start=_max_key(members, key) + 1)
     return members.unionByName(new.select(*dim.columns)).unionByName(unknown)
-
-
-def dimension_columns(dim: DataFrame, key: str) -> Sequence[str]:
-    return [c for c in dim.columns if c != key]
