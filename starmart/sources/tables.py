@@ -78,3 +78,22 @@ def read_sources(spark: SparkSession, root: str) -> Sources:
     tables = {name: read_parquet_table(spark, root, name) for name in (*TEXT_SOURCES, *TYPED_SOURCES)}
     tables["geolocation"] = with_input_order(tables["geolocation"])
     return Sources(**tables)
+
+
+def read_csv_sources(spark: SparkSession, root: str) -> Sources:
+    """Read the nine source tables from CSV files under ``{root}/{name}`` (a file or folder).
+
+    Transactions are read as trimmed text (reviews with multi-line comments);
+    lookups are trimmed and cast to their layout's types, failing on values
+    that do not parse. Geolocation keeps its input order.
+    """
+    from starmart.sources.csv import read_multiline_csv, read_raw_csv, read_typed_csv
+
+    base = root.rstrip("/")
+    tables: dict[str, DataFrame] = {}
+    for name, columns in TEXT_SOURCES.items():
+        reader = read_multiline_csv if name == "order_reviews" else read_raw_csv
+        tables[name] = reader(spark, f"{base}/{name}", columns)
+    for name, schema in TYPED_SOURCES.items():
+        tables[name] = read_typed_csv(spark, f"{base}/{name}", schema, keep_order=name == "geolocation")
+    return Sources(**tables)

@@ -43,3 +43,22 @@ def test_typed_csv_rejects_bad_number(spark, tmp_path):
     path.write_text("zip,lat\n01310,abc\n")
     with pytest.raises(PySparkException):
         read_typed_csv(spark, str(path), [("zip", "string"), ("lat", "double")]).collect()
+
+
+def test_warehouse_from_csv_files_twice(spark, tmp_path):
+    from starmart.jobs import new_warehouse
+    from starmart.plans import load
+    from starmart.sources.tables import read_csv_sources, read_sources
+    from tests import golden
+
+    folder = golden.write_tables(spark, str(tmp_path / "parquet"))
+    csv_root = tmp_path / "csv"
+    for name in golden.TABLES:
+        write_csv(read_sources(spark, folder).table(name).drop("_input_order"), str(csv_root / name))
+    sources = read_csv_sources(spark, str(csv_root))
+    wh = new_warehouse(spark)
+    results = []
+    for _ in range(2):
+        load.build_warehouse(spark, sources, wh)
+        results.append(golden.normalise(wh.table(wh.warehouse, "fact_sales").orderBy("sale_key").collect()))
+    assert results[0] == results[1] == golden.FACT
