@@ -79,14 +79,15 @@ def add_surrogate_key(
     order_by: Sequence[str],
     start: int = 1,
     num_partitions: int | None = None,
+    step: int = 1,
 ) -> DataFrame:
-    """Add ``key`` numbering rows densely from ``start`` in ascending ``order_by``.
+    """Add ``key`` numbering rows ``start, start + step, ...`` in ascending ``order_by``.
 
     ``order_by`` must be unique; strings compare in byte order.
     """
     ranged = range_checkpoint(df, order_by, num_partitions)
-    keyed = number_ranged(ranged, key, start)
-    return keyed.select(key, *df.columns)
+    keyed = number_ranged(ranged, key, 0)
+    return keyed.select((F.lit(start) + F.col(key) * step).cast("long").alias(key), *df.columns)
 
 
 def with_unknown_member(dim: DataFrame, key: str, values: Mapping[str, object], key_value: int = -1) -> DataFrame:

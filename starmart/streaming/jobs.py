@@ -2,9 +2,11 @@
 
 Each job reads Parquet files as they land (``readStream``), keeps its progress
 in a checkpoint folder and writes through an exactly-once sink, so it can be
-stopped and restarted at any point without losing or repeating rows. Jobs run
-with ``availableNow`` triggers: each start processes what has landed and stops,
-which suits scheduled runs; a long-running trigger works the same way.
+stopped and restarted at any point without losing or repeating rows. By
+default jobs use ``availableNow`` triggers: each start processes what has
+landed and stops, which suits scheduled runs. After
+:func:`run_continuously` they start with a processing-time trigger and return
+the running query instead.
 
 No job drops late rows: there are no watermarks, and where state is kept it is
 bounded by the calendar (one row per day) or lives in the output tables
@@ -13,6 +15,8 @@ instead of the state store.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,8 +41,22 @@ def read_landing(spark: SparkSession, landing: str, columns, files_per_batch: in
     return reader.parquet(landing)
 
 
+# Trigger interval of jobs started to run continuously.
+CONTINUOUS_INTERVAL = "1 minute"
+_continuous = threading.local()
+
+
+def run_continuously(enabled: bool = True) -> None:
+    """Make streaming jobs started from this thread keep running (``True``) or
+    process what has landed and stop (``False``, the default)."""
+    _continuous.enabled = enabled
+
+
 def _run(writer, checkpoint: str) -> StreamingQuery:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    writer = writer.option("checkpointLocation", checkpoint)
+    if getattr(_continuous, "enabled", False):
+        return writer.trigger(processingTime=CONTINUOUS_INTERVAL).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 

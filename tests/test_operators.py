@@ -70,3 +70,9 @@ def test_top_k_ranks(spark):
     df = spark.createDataFrame([("a", 5), ("b", 7), ("c", 7), ("d", 1)], "k string, v int")
     out = top_k(df, [F.col("v").desc(), F.col("k")], 2).orderBy("rank").collect()
     assert [(r.rank, r.k) for r in out] == [(1, "b"), (2, "c")]
+
+
+def test_surrogate_keys_with_step(spark):
+    df = spark.createDataFrame([("b",), ("a",), ("c",)], "k string")
+    keyed = add_surrogate_key(df, "key", ["k"], start=100, step=10)
+    assert sorted((r.k, r.key) for r in keyed.collect()) == [("a", 100), ("b", 110), ("c", 120)]
