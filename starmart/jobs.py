@@ -351,7 +351,7 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
 def publish_marts(spark: SparkSession, root: str) -> DataFrame:
     """Build the warehouse, then (re)publish the five mart views and count their rows."""
     wh = new_warehouse(spark)
-    load.build_warehouse(spark, read_sources(spark, root), wh)
+    load.build_warehouse(spark, read_sources(spark, root), wh, publish=False)
     return load.publish_marts(spark, wh)
 
 

@@ -157,8 +157,8 @@ def publish_marts(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 # -- full refresh -------------------------------------------------------------
-def build_warehouse(spark: SparkSession, sources: Sources, wh: Warehouse) -> DataFrame:
-    """Reset both namespaces, then load dimensions, staging, fact and views.
+def build_warehouse(spark: SparkSession, sources: Sources, wh: Warehouse, publish: bool = True) -> DataFrame:
+    """Reset both namespaces, then load dimensions, staging, fact and (with ``publish``) views.
 
     Stops at the first failure; rerunning from the start rebuilds everything.
     Returns the row counts of the loaded dimensions and the fact.
@@ -168,7 +168,8 @@ def build_warehouse(spark: SparkSession, sources: Sources, wh: Warehouse) -> Dat
     # they are written together and committed in that order.
     wh.replace_in_order(fixed_builds(spark, wh) + dimension_builds(sources, wh) + staging_builds(sources, wh))
     build_fact(wh)
-    publish_marts(spark, wh)
+    if publish:
+        publish_marts(spark, wh)
     return warehouse_counts(wh)
 
 
