@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starmart.functions import dates
 from starmart.functions.numeric import ratio_pct
 from starmart.functions.text import clean_text
-from starmart.plans.fact import typed_items, typed_orders, typed_reviews
+from starmart.functions.parse import parse_timestamp
+from starmart.plans.fact import typed_items, typed_orders
 
 
 def _mean_over(seconds: Column, per: int) -> Column:
@@ -54,15 +55,30 @@ def review_answer_times(stg_reviews: DataFrame) -> DataFrame:
     """Distinct reviews, those with a comment, and mean hours to answer, per creation month.
 
     Identical repeated rows count once; a review covering several orders counts
-    once per order.
+    once per order. Repeats are removed on a SHA-256 of the whole staged row
+    (its JSON form, so NULLs and separators cannot collide) carried with the
+    few derived columns, so the shuffle moves hashes instead of comment texts.
     """
-    reviews = typed_reviews(stg_reviews.dropDuplicates())
+    row_hash = F.sha2(F.to_json(F.struct(*[F.col(c) for c in stg_reviews.columns])), 256)
+    rows = stg_reviews.select(
+        row_hash.alias("_row"),
+        parse_timestamp("review_creation_date").alias("created_at"),
+        parse_timestamp("review_answer_timestamp").alias("answered_at"),
+        F.col("review_comment_message").isNotNull().alias("has_comment"),
+    )
+    distinct = rows.select(
+        "_row",
+        F.year("created_at").alias("year"),
+        F.month("created_at").alias("month"),
+        "has_comment",
+        dates.seconds_between("created_at", "answered_at").alias("answer_seconds"),
+    ).dropDuplicates(["_row"])
     return (
-        reviews.groupBy(F.year("created_at").alias("year"), F.month("created_at").alias("month"))
+        distinct.groupBy("year", "month")
         .agg(
             F.count(F.lit(1)).alias("reviews"),
-            F.count("review_comment_message").alias("with_comment"),
-            _mean_over(dates.seconds_between("created_at", "answered_at"), 3600).alias("avg_answer_hours"),
+            F.count_if("has_comment").alias("with_comment"),
+            _mean_over(F.col("answer_seconds"), 3600).alias("avg_answer_hours"),
         )
         .select("year", "month", "reviews", "with_comment", "avg_answer_hours")
     )
