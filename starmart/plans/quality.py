@@ -37,10 +37,11 @@ UNIQUE_KEYS = (
 )
 
 
-def _group_by_table(spec) -> dict[str, list]:
+def _by_table(pairs) -> dict[str, list]:
+    """Group ``(table, item)`` pairs by table, keeping their order."""
     grouped: dict[str, list] = {}
-    for (table, column), *rest in spec:
-        grouped.setdefault(table, []).append((column, *rest))
+    for table, item in pairs:
+        grouped.setdefault(table, []).append(item)
     return grouped
 
 
@@ -52,17 +53,15 @@ def check_unique_keys(sources: Sources) -> DataFrame:
         key = trimmed[0] if len(trimmed) == 1 else F.concat(trimmed[0], F.lit("|"), *trimmed[1:])
         counts = sources.table(table).select(key.alias("key")).filter(F.col("key").isNotNull())
         counts = counts.groupBy("key").agg(F.count(F.lit(1)).alias("occurrences"))
-        parts.append(
-            counts.filter((F.col("occurrences") > 1) | (F.col("key") == UNKNOWN_ID)).select(F.lit(table).alias("table_name"), "key", "occurrences")
-        )
+        flagged = counts.filter((F.col("occurrences") > 1) | (F.col("key") == UNKNOWN_ID))
+        parts.append(flagged.select(F.lit(table).alias("table_name"), "key", "occurrences"))
     return union_all(parts)
 
 
 def check_required_columns(sources: Sources) -> DataFrame:
     """Missing (NULL or blank) values per required column, zeros included."""
     parts = []
-    for table, columns in _group_by_table([((t, c),) for t, c in REQUIRED_COLUMNS]).items():
-        names = [c for (c,) in columns]
+    for table, names in _by_table(REQUIRED_COLUMNS).items():
         counts = sources.table(table).agg(*[F.count_if(clean_text(c).isNull()).alias(c) for c in names])
         stacked = ", ".join(f"'{c}', `{c}`" for c in names)
         parts.append(
@@ -96,10 +95,10 @@ def check_foreign_keys(sources: Sources) -> DataFrame:
 
 def check_bounds(sources: Sources) -> DataFrame:
     """Values over the warehouse limits: text length and money magnitude."""
-    spec = [((t, c), "text", n) for (t, c), n in TEXT_LIMITS.items()]
-    spec += [((t, c), "money", None) for t, c in MONEY_COLUMNS]
+    spec = [(t, (c, "text", n)) for (t, c), n in TEXT_LIMITS.items()]
+    spec += [(t, (c, "money", None)) for t, c in MONEY_COLUMNS]
     parts = []
-    for table, checks in _group_by_table(spec).items():
+    for table, checks in _by_table(spec).items():
         exprs = []
         for column, kind, limit in checks:
             value = clean_text(column)
