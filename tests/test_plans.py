@@ -6,6 +6,10 @@ import contextlib
 import io
 
 from starmart import jobs
+from starmart.plans.dimensions import build_dimensions
+from starmart.plans.fact import sales_fact
+from starmart.plans.staging import staged_tables
+from starmart.sources.tables import read_sources
 
 
 def _plan(df) -> str:
@@ -13,7 +17,8 @@ def _plan(df) -> str:
 
 
 def test_fact_plan_is_jvm_only(spark, small_dir):
-    plan = _plan(jobs.build_sales_fact(spark, small_dir))
+    sources = read_sources(spark, small_dir)
+    plan = _plan(sales_fact(staged_tables(sources), build_dimensions(spark, sources)))
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in plan
 
