@@ -71,3 +71,35 @@ def test_bounds_and_unmatched_keys(spark, tmp_path):
         "customer_geo_key": 3,
         "seller_geo_key": 1,
     }
+
+
+def test_parse_errors_match_reference_sql(spark, tmp_path):
+    import glob
+    import os
+
+    import duckdb
+
+    from starmart.plans.sql import reference_sql
+
+    # Made-up malformed values planted for the test.
+    items = list(golden.ITEMS)
+    items[0] = items[0][:5] + ("abc",) + items[0][6:]
+    items[1] = items[1][:5] + ("1.234",) + items[1][6:]
+    orders = list(golden.ORDERS)
+    orders[0] = orders[0][:3] + ("2017-02-30 10:00:00",) + orders[0][4:]
+    reviews = list(golden.REVIEWS)
+    reviews[0] = reviews[0][:2] + ("7.5",) + reviews[0][3:]
+    folder = golden.write_tables(
+        spark, str(tmp_path), dict(golden.TABLES, order_items=items, market_orders=orders, order_reviews=reviews)
+    )
+    ours = sorted(tuple(r) for r in quality.parse_check_staging(read_sources(spark, folder)).collect())
+    con = duckdb.connect()
+    for path in glob.glob(f"{folder}/*.parquet"):
+        con.execute(f"CREATE VIEW {os.path.basename(path)[:-8]} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    expected = sorted(con.execute(reference_sql("parse_check_staging")).fetchall())
+    assert ours == expected
+    assert {(t, c) for t, c, _, _ in ours} == {
+        ("order_items", "price"),
+        ("market_orders", "order_purchase_timestamp"),
+        ("order_reviews", "review_score"),
+    }
