@@ -15,6 +15,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+
+
 def _quote(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
@@ -35,8 +39,10 @@ class Warehouse:
 
     # -- namespaces -------------------------------------------------------
     def ensure(self) -> "Warehouse":
+        """Create both namespaces if the session's catalog lacks them."""
         for ns in (self.staging, self.warehouse):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{_quote(self.root)}/{ns}'")
+            if not self.spark.catalog.databaseExists(ns):
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{_quote(self.root)}/{ns}'")
         return self
 
     def reset(self) -> "Warehouse":
@@ -62,12 +68,29 @@ class Warehouse:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         return f"{self.root}/{namespace}/{table}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
-    def point_to(self, namespace: str, table: str, path: str) -> DataFrame:
-        """Make the catalog entry of ``table`` read the Parquet files at ``path``."""
+    def point_to(
+        self, namespace: str, table: str, path: str, columns: list[tuple[str, str]] | None = None
+    ) -> DataFrame:
+        """Make the catalog entry of ``table`` read the Parquet files at ``path``.
+
+        When the table exists with the same columns (``columns`` of the data
+        written there, read from the files when not given), its location is
+        changed in one catalog update, so readers never find it missing; a
+        table whose columns change is dropped and recreated.
+        """
         self.ensure()
         qualified = self.name(namespace, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{_quote(path)}'")
+        location = _quote(path)
+        if self.exists(namespace, table):
+            written = columns if columns is not None else _columns(self.spark.read.parquet(path))
+            same = _columns(self.table(namespace, table)) == written
+        else:
+            same = False
+        if same:
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
         return self.spark.table(qualified)
 
     def write_version(self, df: DataFrame, namespace: str, table: str) -> str:
@@ -78,7 +101,7 @@ class Warehouse:
 
     def replace_table(self, df: DataFrame, namespace: str, table: str) -> DataFrame:
         """Write ``df`` as a new version and swap the table to it. Safe to repeat."""
-        return self.point_to(namespace, table, self.write_version(df, namespace, table))
+        return self.point_to(namespace, table, self.write_version(df, namespace, table), _columns(df))
 
     def replace_in_order(self, builds: Sequence[tuple[str, str, Callable[[], DataFrame]]]) -> None:
         """Replace several tables, committing them in the given order.
@@ -91,16 +114,19 @@ class Warehouse:
         """
         from starmart.session import run_concurrently
 
-        ensured = self.ensure()
-        tasks = {
-            (ns, table): (lambda ns=ns, table=table, build=build: ensured.write_version(build(), ns, table))
-            for ns, table, build in builds
-        }
+        self.ensure()
+
+        def write(ns: str, table: str, build) -> tuple[str, list[tuple[str, str]]]:
+            df = build()
+            return self.write_version(df, ns, table), _columns(df)
+
+        tasks = {(ns, table): (lambda ns=ns, table=table, build=build: write(ns, table, build)) for ns, table, build in builds}
         written = run_concurrently(tasks, return_exceptions=True)
         for (ns, table), outcome in written.items():
             if isinstance(outcome, BaseException):
                 raise outcome
-            self.point_to(ns, table, outcome)
+            path, columns = outcome
+            self.point_to(ns, table, path, columns)
 
     def append_table(self, df: DataFrame, namespace: str, table: str) -> DataFrame:
         """Append ``df`` to the current version of a table, matching columns by position.
