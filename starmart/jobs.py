@@ -33,6 +33,7 @@ PART_DIMENSIONS = {
     "seller_geo": ("seller", "geography"),
     "payments": (),
     "reviews": (),
+    "status": (),
 }
 
 
@@ -189,7 +190,7 @@ def repeat_buyer_share_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def cancellation_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Share of items in cancelled orders per product category."""
-    m = sales_model(spark, root, {"product"})
+    m = sales_model(spark, root, {"product", "status"})
     return marts.cancellation_rate_by_category(m.fact, m.dims.product, m.dims.status)
 
 

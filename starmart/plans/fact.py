@@ -129,6 +129,7 @@ PARTS = {
     "seller_geo": ("seller_geo_key",),
     "payments": ("allocated_payment", "installments", "payment_key"),
     "reviews": ("review_score",),
+    "status": ("status_key",),
 }
 ALL_PARTS = frozenset(PARTS)
 
@@ -165,8 +166,9 @@ def order_level(staged: dict[str, DataFrame], dims: Dimensions, parts=ALL_PARTS)
         geo_key = "customer_geo_key" if "customer_geo" in parts else None
         lookup = _party_lookup(dims, "customer", "customer_id", "customer_key", geo_key)
         orders = _attach(orders, lookup, "customer_id", {c: UNKNOWN_KEY for c in lookup.columns[1:]})
-    status = F.broadcast(known(dims.status, "status_key"))
-    orders = lookup_key(orders, status, "order_status", "status", "status_key")
+    if "status" in parts:
+        status = F.broadcast(known(dims.status, "status_key"))
+        orders = lookup_key(orders, status, "order_status", "status", "status_key")
     if "payments" in parts:
         items = typed_items(staged["order_items"])
         orders = orders.join(price_rollup(items), "order_id", "left").join(
