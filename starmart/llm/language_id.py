@@ -232,7 +232,7 @@ class Tagger:
 
     def classify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and mean word probability of each text."""
-        words = [words_of(t) for t in texts]
+        words = [words_of(t) if self.model.languages else [] for t in texts]
         if len(self.words) > CACHED_WORDS:
             self.words, self.table = {}, self.table[:0]
         new = list({w for own in words for w in own}.difference(self.words))
@@ -242,7 +242,7 @@ class Tagger:
         counts = np.fromiter(map(len, words), np.int64, len(words))
         names, means = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         some = np.flatnonzero(counts)
-        if not len(some) or not self.model.languages:
+        if not len(some):
             return names, means
         ids = np.fromiter(map(self.words.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
         starts = np.cumsum(counts[some]) - counts[some]
