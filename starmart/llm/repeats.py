@@ -241,11 +241,9 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = LE
     )
     found = equal.union(twins).union(grouped)
     if not crowded.isEmpty():  # too many runs for one group: deal out their strings instead
-        listed_path = scratch_path(docs.sparkSession, "strings")
-        _bytes_of(contents.join(crowded, "anchor", "left_semi"), texts, length).mapInArrow(
+        listed = _bytes_of(contents.join(crowded, "anchor", "left_semi"), texts, length).mapInArrow(
             _list_strings(length), f"id {id_type}, check int, start long, string long"
-        ).write.parquet(listed_path)
-        listed = docs.sparkSession.read.parquet(listed_path)
+        )
         often = listed.groupBy("string").count().where("count > 1").select("string")
         matching = listed.join(often, "string", "left_semi")
         found = found.union(matching.select("id", "check", "start", (F.col("start") + length).alias("end")))
