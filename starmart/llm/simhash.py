@@ -6,8 +6,8 @@ Texts that differ little then differ in few fingerprint bits.
 
 Pairs within the allowed distance are found without comparing all of them:
 
-1. Each distinct fingerprint is cut into 16 segments of four bits, and the
-   number of set bits in each segment makes a point on a 16-dimensional grid.
+1. Each distinct fingerprint is cut into 32 segments of two bits, and the
+   number of set bits in each segment makes a point on a 32-dimensional grid.
    The Manhattan distance of two points never exceeds the bit distance of the
    fingerprints, so it is a lower bound.
 2. Every point is dealt to its own grid cell and to those one step away. Two
@@ -32,7 +32,7 @@ from starmart.llm.texts import text_bytes, text_function
 
 HASH_SEED = 42
 FINGERPRINT_BITS = 64
-SEGMENT_BITS = 4
+LOW_BITS = 0x5555555555555555  # the lower bit of every segment
 SHINGLES_AT_ONCE = 1 << 16
 
 
@@ -67,19 +67,25 @@ def fingerprint_column(text: str | Column, shingle_words: int = 3) -> Column:
 
 
 def segment_counts(bits: Column) -> Column:
-    """Set bits of each four-bit segment, packed into the segment's own four bits."""
-    ones = F.lit(0x1111111111111111)
-    first, *rest = [F.shiftrightunsigned(bits, at).bitwiseAND(ones) for at in range(SEGMENT_BITS)]
-    return sum(rest, first)
+    """Set bits of each two-bit segment, as a number in the segment's own two bits."""
+    low = bits.bitwiseAND(F.lit(LOW_BITS))
+    high = F.shiftrightunsigned(bits, 1).bitwiseAND(F.lit(LOW_BITS))
+    return low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
 
 
 def grid_neighbours(fingerprints: DataFrame) -> DataFrame:
     """Of distinct ``bits``, those with another one at Manhattan distance two or less."""
-    steps = [1 << at for at in range(0, FINGERPRINT_BITS, SEGMENT_BITS)]
-    point = F.col("point")
-    around = F.array(point, *[point + F.lit(s) for s in steps], *[point - F.lit(s) for s in steps])
-    dealt = fingerprints.select("bits", segment_counts(F.col("bits")).alias("point")).select(
-        "bits", F.explode(around).alias("cell")
+    point, around = F.col("point"), [F.col("point")]
+    for at in range(0, FINGERPRINT_BITS, 2):
+        count = F.shiftrightunsigned(point, at).bitwiseAND(F.lit(3))
+        # One up or down: 0 and 1 differ in the low bit, 1 and 2 in both bits.
+        around.append(F.when(count < 2, point.bitwiseXOR(F.lit(1 << at))))
+        both = 3 << at if at < 62 else -(1 << 62)
+        around.append(F.when(count > 0, point.bitwiseXOR(F.lit(both))))
+    dealt = (
+        fingerprints.select("bits", segment_counts(F.col("bits")).alias("point"))
+        .select("bits", F.explode(F.array(*around)).alias("cell"))
+        .where("cell is not null")
     )
     shared = (
         dealt.groupBy("cell")
