@@ -1,8 +1,8 @@
 """Exact rounded aggregates.
 
-Means are computed as a decimal sum divided by a count and rounded once, half
-away from zero. ``round(avg(x), n)`` would round twice because ``avg`` keeps only
-a few extra places, and ``avg`` of an integer column is a double.
+Means are a decimal sum divided by a count and rounded once, half away from zero.
+Decimal division keeps only some places, so rounding its result would round
+twice; the quotient is therefore found by whole-number division.
 """
 
 from __future__ import annotations
@@ -15,6 +15,18 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def rounded_quotient(total: str | Column, parts: str | Column, scale: int, result_type: str) -> Column:
+    """``total / parts`` rounded once to ``scale`` places, half away from zero; NULL when ``parts`` is 0.
+
+    ``total`` has at most two decimal places and ``parts`` is a whole number.
+    """
+    total, parts = _col(total).cast("decimal(28,2)"), _col(parts).cast("decimal(20,0)")
+    doubled = F.abs(total) * F.lit(2 * 10**scale).cast("decimal(8,0)")
+    whole = F.call_function("div", (doubled + parts).cast("decimal(38,2)"), F.nullif(parts * 2, F.lit(0)))
+    size = whole.cast("decimal(20,0)") * F.expr(f"CAST({10.0**-scale:.{scale}f} AS DECIMAL({scale + 1},{scale}))")
+    return F.when(total < 0, -size).otherwise(size).cast(result_type)
+
+
 def exact_mean(
     c: str | Column, scale: int, result_type: str, input_type: str = "decimal(20,2)"
 ) -> Column:
@@ -25,7 +37,7 @@ def exact_mean(
     """
     c = _col(c)
     total = F.sum(c.cast(input_type))
-    return F.round(F.try_divide(total, F.count(c).cast("decimal(20,0)")), scale).cast(result_type)
+    return rounded_quotient(total, F.count(c), scale, result_type)
 
 
 def ratio_pct(part: str | Column, whole: str | Column, result_type: str = "decimal(5,2)") -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import dates
-from starmart.functions.numeric import ratio_pct
+from starmart.functions.numeric import ratio_pct, rounded_quotient
 from starmart.functions.text import clean_text
 from starmart.functions.parse import parse_timestamp
 from starmart.plans.fact import typed_items, typed_orders
@@ -14,9 +14,7 @@ from starmart.plans.fact import typed_items, typed_orders
 
 def _mean_over(seconds: Column, per: int) -> Column:
     """Exact mean of ``seconds / per`` over non-NULL values, two places, half away from zero."""
-    total = F.sum(seconds)
-    n = F.count(seconds).cast("decimal(20,0)")
-    return F.round(F.try_divide(total, n * per), 2).cast("decimal(12,2)")
+    return rounded_quotient(F.sum(seconds), F.count(seconds) * per, 2, "decimal(12,2)")
 
 
 def order_processing_times(stg_orders: DataFrame) -> DataFrame:
