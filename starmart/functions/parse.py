@@ -43,19 +43,20 @@ def parse_as(c: str | Column, kind: str) -> Column:
 
 
 def is_valid(c: str | Column, kind: str) -> Column:
-    """True when the (already trimmed) text is NULL or parses as ``kind``.
+    """True when the (already trimmed) text is NULL or has the form of ``kind``.
 
-    A timestamp must have the exact shape and name a real date and time; an
-    integer must fit in 32 bits; money must be a plain decimal with at most two
-    places that fits ``decimal(10,2)``.
+    A timestamp must have the exact shape and name a real date and time, an
+    integer only digits, and money be a plain decimal with at most two places.
+    Values too large for their column are well-formed; the bounds check reports
+    them, and casting them stops a load.
     """
     c = _col(c)
     if kind == "timestamp":
         ok = c.rlike(TIMESTAMP_PATTERN) & F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT)).isNotNull()
     elif kind == "int":
-        ok = c.rlike(INTEGER_PATTERN) & c.try_cast("int").isNotNull()
+        ok = c.rlike(INTEGER_PATTERN)
     elif kind == "money":
-        ok = c.rlike(MONEY_PATTERN) & c.try_cast(MONEY_TYPE).isNotNull()
+        ok = c.rlike(MONEY_PATTERN)
     else:
         raise ValueError(f"unknown staged type {kind!r}")
     return c.isNull() | ok
