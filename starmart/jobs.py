@@ -71,11 +71,13 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 def build_sales_fact(spark: SparkSession, root: str) -> DataFrame:
     """The validated item-grain fact: keys, allocated payment, instalments, best review, lead times, lateness.
 
-    Staged values are checked to parse, dimensions and item grain are
+    Sources are checked for repeated keys, missing values and limits, staged
+    values are checked to parse, dimensions and item grain are
     validated, and only then is the fact written as a new version of the
     fact table and swapped in; the stored table is returned.
     """
     sources = read_sources(spark, root)
+    quality.validate_sources(sources)
     fact = sales_fact(staged_tables(sources), build_dimensions(spark, sources))
     wh = new_warehouse(spark)
     return wh.replace_table(fact, wh.warehouse, load.FACT_TABLE)

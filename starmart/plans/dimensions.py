@@ -227,7 +227,7 @@ def product_dimension(products: DataFrame) -> DataFrame:
 
 
 def geography_points(geolocation: DataFrame) -> DataFrame:
-    """Trimmed coordinate samples with their input order; samples without a prefix are skipped."""
+    """Trimmed coordinate samples with their input order."""
     return geolocation.select(
         clean_text("geolocation_zip_code_prefix").alias("zip_prefix"),
         F.col("geolocation_lat").alias("lat"),
@@ -235,7 +235,7 @@ def geography_points(geolocation: DataFrame) -> DataFrame:
         clean_text("geolocation_city").alias("city"),
         clean_text("geolocation_state").alias("state"),
         F.col(INPUT_ORDER),
-    ).filter(F.col("zip_prefix").isNotNull())
+    )
 
 
 def geography_rollup(points: DataFrame) -> DataFrame:
@@ -253,6 +253,8 @@ def geography_rollup(points: DataFrame) -> DataFrame:
 
 
 def validate_geography(points: DataFrame) -> None:
+    """Raise if a sample has no postal prefix or that of the unknown member."""
+    require_empty(points.filter(F.col("zip_prefix").isNull()).limit(1), "geolocation: sample without a postal prefix")
     reserved = UNKNOWN_GEOGRAPHY["zip_prefix"]
     require_empty(
         points.filter(F.col("zip_prefix") == reserved).select("zip_prefix").limit(1),

@@ -30,6 +30,7 @@ from starmart.plans.dimensions import (
     validate_geography,
 )
 from starmart.plans.fact import sales_fact
+from starmart.plans.quality import validate_sources
 from starmart.plans.scd import scd0_insert, scd1_upsert
 from starmart.plans.staging import staged_tables
 from starmart.schemas import FACT_COLUMNS, STAGING_TABLES
@@ -158,11 +159,14 @@ def publish_marts(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 # -- full refresh -------------------------------------------------------------
 def build_warehouse(spark: SparkSession, sources: Sources, wh: Warehouse, publish: bool = True) -> DataFrame:
-    """Reset both namespaces, then load dimensions, staging, fact and (with ``publish``) views.
+    """Check the sources and reset both namespaces, then load dimensions, staging, fact and (with ``publish``) views.
 
+    Sources with repeated keys, missing required values or values over the limits
+    are refused before anything is reset.
     Stops at the first failure; rerunning from the start rebuilds everything.
     Returns the row counts of the loaded dimensions and the fact.
     """
+    validate_sources(sources)
     wh.reset()
     # Fixed dimensions, loaded dimensions and staging tables are independent:
     # they are written together and committed in that order.
@@ -178,10 +182,13 @@ BATCH_COLUMN = "load_batch"
 
 
 def _read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored batches; None before the first one. A fact that can't be read raises."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def append_fact_batch(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import clean_text, pad_zip
-from starmart.operators.checks import check_unmatched, count_orphans
+from starmart.operators.checks import check_unmatched, count_orphans, require_empty, require_zero
 from starmart.operators.ordering import union_all
 from starmart.plans.fact import typed_payments
 from starmart.plans.staging import parse_errors, staged_tables
@@ -23,6 +23,7 @@ from starmart.schemas import (
     REQUIRED_COLUMNS,
     TEXT_LIMITS,
 )
+from starmart.session import run_concurrently
 from starmart.sources.tables import Sources
 
 UNKNOWN_ID = "N/A"
@@ -118,6 +119,16 @@ def check_bounds(sources: Sources) -> DataFrame:
     return union_all(parts)
 
 
+def validate_sources(sources: Sources) -> None:
+    """Raise if keys repeat, required values are missing or values exceed the warehouse's limits."""
+    checks = {
+        "repeated keys": lambda: require_empty(check_unique_keys(sources), "repeated or reserved key"),
+        "missing values": lambda: require_zero(check_required_columns(sources), "missing", "missing required values"),
+        "bounds": lambda: require_zero(check_bounds(sources), "violations", "values over the limits"),
+    }
+    run_concurrently(checks)
+
+
 def parse_check_staging(sources: Sources) -> DataFrame:
     """Staged values that do not parse as their target type."""
     return parse_errors(staged_tables(sources))

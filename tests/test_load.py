@@ -53,3 +53,28 @@ def test_build_warehouse_counts(spark, tmp_path):
     sources = read_sources(spark, golden.write_tables(spark, str(tmp_path)))
     counts = dict(load.build_warehouse(spark, sources, new_warehouse(spark)).collect())
     assert counts == {"dim_customer": 4, "dim_product": 4, "dim_seller": 3, "dim_geography": 3, "fact_sales": 8}
+
+
+@pytest.mark.parametrize(
+    "table,row,message",
+    [
+        ("order_items", lambda: (golden.ITEMS[0][0], "9", golden.ITEMS[0][2], " ", *golden.ITEMS[0][4:]), "seller_id"),
+        ("market_orders", lambda: golden.ORDERS[0], "occurrences"),
+        ("geolocation", lambda: (None, 1.0, 1.0, "x", "SP"), "geolocation_zip_code_prefix"),
+        ("geolocation", lambda: ("99999", 1.0, 1.0, "x", "SAOPAUL"), "geolocation_state"),
+    ],
+)
+def test_refused_sources_leave_no_fact(spark, tmp_path, table, row, message):
+    tables = dict(golden.TABLES, **{table: golden.TABLES[table] + [row()]})
+    wh = new_warehouse(spark)
+    with pytest.raises(DataQualityError, match=message):
+        load.build_warehouse(spark, read_sources(spark, golden.write_tables(spark, str(tmp_path), tables)), wh)
+    assert not wh.exists(wh.warehouse, load.FACT_TABLE)
+
+
+def test_unreadable_fact_is_not_taken_for_a_new_one(spark, tmp_path):
+    assert load._read_batches(spark, str(tmp_path / "none")) is None
+    (tmp_path / "fact").mkdir()
+    (tmp_path / "fact" / "part-0.parquet").write_text("no parquet")
+    with pytest.raises(Exception, match="not a Parquet file"):
+        load._read_batches(spark, str(tmp_path / "fact"))
