@@ -85,8 +85,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(labels.where(~held_out("doc_id", 5, 0)), "doc_id")
-    model = toxicity.train(toxicity.training_sample(labelled, "doc_id", "text", "toxic"))
+    sample = toxicity.training_sample(docs, labels.where(~held_out("doc_id", 5, 0)), "doc_id", "text", "toxic")
+    model = toxicity.train(sample)
     score = toxicity.toxicity_column(F.col("text"), model)
     return docs.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")

@@ -98,19 +98,23 @@ def train(texts: list[tuple[bool, str]], rounds: int = 200, decay: float = 1e-3)
     return ToxicityModel(learned, float(bias))
 
 
-def training_sample(labelled: DataFrame, id_col: str, text_col: str, label_col: str) -> list[tuple[bool, str]]:
-    """A bounded sample of labelled texts: up to about ``SAMPLE_TEXTS`` for each label, chosen by hash."""
-    rows = labelled.select(
-        F.col(text_col).alias("text"),
+def training_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> list[tuple[bool, str]]:
+    """A bounded sample of labelled texts: up to about ``SAMPLE_TEXTS`` for each label, chosen by hash.
+
+    The sample is drawn from the labels, so the join needs to move no texts.
+    """
+    rows = labels.select(
+        F.col(id_col).alias("id"),
         (F.col(label_col) == 1).alias("toxic"),
         F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit("sample")), F.lit(1 << 20)).alias("pick"),
-    ).where("text is not null and toxic is not null")
+    ).where("toxic is not null")
     counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     limit = F.when(F.col("toxic"), F.lit(SAMPLE_TEXTS / max(1, counts.get(True, 0)))).otherwise(
         F.lit(SAMPLE_TEXTS / max(1, counts.get(False, 0)))
     )
-    chosen = rows.where(F.col("pick") < limit * (1 << 20)).orderBy("toxic", "pick")
-    return [(r["toxic"], r["text"]) for r in chosen.select("toxic", "text").collect()]
+    chosen = F.broadcast(rows.where(F.col("pick") < limit * (1 << 20)))  # about twice SAMPLE_TEXTS rows
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    return [(r["toxic"], r["text"]) for r in texts.join(chosen, "id").orderBy("toxic", "pick").select("toxic", "text").collect()]
 
 
 def toxicity_column(text: Column, model: ToxicityModel) -> Column:
