@@ -15,9 +15,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import load, marts, models, operations, quality
+from starmart.plans import insights, load, marts, models, operations, quality
 from starmart.plans.dimensions import Dimensions, build_dimensions, default_category, translate_category
-from starmart.plans.fact import ALL_PARTS, fact_lines, order_level, sales_fact
+from starmart.plans.fact import ALL_PARTS, fact_lines, order_level, sales_fact, typed_reviews
 from starmart.plans.staging import staged_tables
 from starmart.session import scratch_path
 from starmart.sources.sinks import Warehouse
@@ -401,3 +401,50 @@ def revenue_by_category_en(spark: SparkSession, root: str) -> DataFrame:
     m = sales_model(spark, root, {"product"})
     names = default_category(translate_category(m.sources.products, m.sources.category_translation))
     return marts.revenue_by_category_en(m.fact, m.dims.product, names)
+
+
+def repeat_purchase_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Days between consecutive orders of the same person, by customer state."""
+    m = sales_model(spark, root, {"customer"})
+    sold = order_level(m.staged, m.dims, {"customer"}).join(m.staged["order_items"], "order_id", "left_semi")
+    return insights.repeat_purchase_interval(sold, m.dims.customer)
+
+
+def seller_revenue_concentration_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's revenue held by its ten strongest sellers."""
+    return insights.seller_revenue_concentration_by_month(sales_model(spark, root, {"seller"}).fact)
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by purchase month, customer state and product category, with all subtotals."""
+    m = sales_model(spark, root, {"customer", "product"})
+    return insights.sales_cube(m.fact, m.dims.customer, m.dims.product)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products found in the same order, with their lift over chance."""
+    m = sales_model(spark, root, {"product"})
+    return insights.products_bought_together(m.fact, m.dims.product)
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers in five segments by how recently, how often and for how much they bought."""
+    m = sales_model(spark, root, {"customer"})
+    return insights.customer_segments(m.fact, m.dims.customer)
+
+
+def complaint_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words of review comments and how often they go with low scores."""
+    return insights.complaint_words(typed_reviews(staged_tables(read_sources(spark, root))["order_reviews"]))
+
+
+def city_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """One name per state for every spelling of a city among customers, sellers and coordinates."""
+    s = read_sources(spark, root)
+    return insights.city_spellings(
+        [
+            (s.customers, "customer_state", "customer_city"),
+            (s.sellers, "seller_state", "seller_city"),
+            (s.geolocation, "geolocation_state", "geolocation_city"),
+        ]
+    )
