@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -222,15 +221,17 @@ def complaint_words(reviews: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf(StringType())
-def _plain_name(names: pd.Series) -> pd.Series:
+def _plain_name(names: Column | str) -> Column:
     """Names in lower case without accents or cedillas, with single blanks."""
 
     def plain(name: str) -> str:
         letters = unicodedata.normalize("NFD", name.lower())
         return " ".join("".join(c for c in letters if not unicodedata.combining(c)).split())
 
-    return names.map(plain, na_action="ignore")
+    def plain_all(batch):
+        return batch.map(plain, na_action="ignore")
+
+    return F.pandas_udf(plain_all, StringType())(names)
 
 
 def city_spellings(places: list[tuple[DataFrame, Column | str, Column | str]]) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starmart.operators.ordering import row_counts
-from starmart.plans import marts
 from starmart.plans.dimensions import (
     Dimensions,
     calendar,
@@ -33,6 +32,7 @@ from starmart.plans.fact import sales_fact
 from starmart.plans.quality import validate_sources
 from starmart.plans.scd import scd0_insert, scd1_upsert
 from starmart.plans.staging import staged_tables
+from starmart.plans.views import mart_views
 from starmart.schemas import FACT_COLUMNS, STAGING_TABLES
 from starmart.sources.sinks import Warehouse
 from starmart.sources.tables import Sources
@@ -139,22 +139,14 @@ def warehouse_counts(wh: Warehouse) -> DataFrame:
 
 
 # -- views ------------------------------------------------------------------
-def mart_frames(fact: DataFrame, dims: Dimensions) -> dict[str, DataFrame]:
-    return {
-        "revenue_by_category": marts.revenue_by_category(fact, dims.product),
-        "orders_by_state": marts.orders_by_state(fact, dims.customer),
-        "monthly_sales": marts.monthly_sales(fact),
-        "seller_delivery": marts.seller_delivery(fact, dims.seller),
-        "review_vs_delivery": marts.review_vs_delivery(fact),
-    }
-
-
 def publish_marts(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Create or replace the five mart views over the stored fact; report their row counts."""
-    frames = mart_frames(wh.table(wh.warehouse, FACT_TABLE), read_dimensions(wh))
-    for name, df in frames.items():
-        wh.publish_view(name, df)
-    return row_counts({name: spark.table(name) for name in MART_VIEWS}, label="view_name")
+    """Create or replace the five mart views in the warehouse's namespace; report their row counts.
+
+    Views are queries over the stored tables, so they follow every later change of the fact.
+    """
+    for name, query in mart_views(wh.warehouse).items():
+        wh.publish_view(name, query)
+    return row_counts({name: wh.table(wh.warehouse, name) for name in MART_VIEWS}, label="view_name")
 
 
 # -- full refresh -------------------------------------------------------------

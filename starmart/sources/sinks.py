@@ -2,8 +2,7 @@
 
 A table is replaced by writing the new contents to a fresh folder and only then
 pointing the catalog entry at it, so a failed or interrupted write never leaves
-a half-written table behind. Views are published as session views over the
-current tables.
+a half-written table behind. Views are stored queries over the current tables.
 """
 
 from __future__ import annotations
@@ -143,9 +142,9 @@ class Warehouse:
         return row_counts({label: self.table(ns, t) for label, (ns, t) in tables.items()})
 
     # -- views ------------------------------------------------------------
-    def publish_view(self, name: str, df: DataFrame) -> None:
-        """Create or replace a session view; it is evaluated whenever queried."""
-        df.createOrReplaceTempView(name)
+    def publish_view(self, name: str, query: str) -> None:
+        """Create or replace a view in the warehouse namespace; ``query`` runs whenever it is read."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(self.warehouse, name)} AS {query}")
 
 
 def write_jdbc(

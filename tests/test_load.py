@@ -78,3 +78,21 @@ def test_unreadable_fact_is_not_taken_for_a_new_one(spark, tmp_path):
     (tmp_path / "fact" / "part-0.parquet").write_text("no parquet")
     with pytest.raises(Exception, match="not a Parquet file"):
         load._read_batches(spark, str(tmp_path / "fact"))
+
+
+def test_views_follow_the_fact(spark, tmp_path):
+    sources = read_sources(spark, golden.write_tables(spark, str(tmp_path)))
+    wh, other = new_warehouse(spark), new_warehouse(spark)
+    load.build_warehouse(spark, sources, wh)
+    load.build_warehouse(spark, sources, other)
+
+    def shown(warehouse, view):
+        return sorted(golden.normalise(warehouse.table(warehouse.warehouse, view).collect()), key=str)
+
+    expected = {name: sorted(getattr(golden, name.upper()), key=str) for name in load.MART_VIEWS}
+    assert {name: shown(wh, name) for name in load.MART_VIEWS} == expected
+    fact = wh.table(wh.warehouse, load.FACT_TABLE).where("order_id = 'o2'")
+    wh.replace_table(fact, wh.warehouse, load.FACT_TABLE)
+    assert shown(wh, "monthly_sales") == [(2017, 2, "Fevereiro", "2017-02-01", 1, 2, "30.00", "30.00")]
+    assert shown(wh, "seller_delivery") == [("SP", "s1", 2, 2, "100.00", "7.0", "7.0")]
+    assert shown(other, "monthly_sales") == expected["monthly_sales"]
