@@ -20,8 +20,8 @@ from starmart.plans.dimensions import Dimensions, build_dimensions, default_cate
 from starmart.plans.fact import ALL_PARTS, fact_lines, order_level, sales_fact, typed_reviews
 from starmart.plans.staging import staged_tables
 from starmart.session import scratch_path
-from starmart.sources.sinks import Warehouse
-from starmart.sources.tables import Sources, read_sources
+from starmart.sources.sinks import Warehouse, named_warehouse
+from starmart.sources.tables import Sources, read_csv_sources, read_sources
 
 
 # The loaded dimensions behind each optional group of fact columns.
@@ -364,6 +364,17 @@ def publish_marts(spark: SparkSession, root: str) -> DataFrame:
     return load.publish_marts(spark, wh)
 
 
+def load_warehouse_from_csv(spark: SparkSession, csv_root: str, warehouse_root: str, name: str) -> DataFrame:
+    """Full refresh of the lasting warehouse ``name`` from CSV files; returns the table counts.
+
+    Later sessions reach it with :func:`starmart.sources.sinks.open_warehouse`, and see the
+    previous build until this one is complete. Files of earlier builds stay in place.
+    """
+    wh = named_warehouse(spark, warehouse_root, name)
+    counts = load.build_warehouse(spark, read_csv_sources(spark, csv_root), wh)
+    wh.save()
+    return counts
+
 
 # -- models ---------------------------------------------------------------------
 def model_features(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,9 @@ def _reader(spark: SparkSession, columns: Sequence[str], multiline: bool):
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("mode", "FAILFAST")
+        # Compare the header with the layout, and count the fields of every record.
+        .option("enforceSchema", False)
+        .option("columnPruning", False)
         .option("multiLine", multiline)
     )
 

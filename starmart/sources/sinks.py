@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _columns(df: DataFrame) -> list[tuple[str, str]]:
@@ -38,10 +39,14 @@ class Warehouse:
 
     # -- namespaces -------------------------------------------------------
     def ensure(self) -> "Warehouse":
-        """Create both namespaces if the session's catalog lacks them."""
+        """Create both namespaces if the session's catalog lacks them.
+
+        Their own folders stay empty: a catalog may delete a namespace's folder with it,
+        and table files must outlive that.
+        """
         for ns in (self.staging, self.warehouse):
             if not self.spark.catalog.databaseExists(ns):
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{_quote(self.root)}/{ns}'")
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{_quote(self.root)}/_namespaces/{ns}'")
         return self
 
     def reset(self) -> "Warehouse":
@@ -146,6 +151,45 @@ class Warehouse:
         """Create or replace a view in the warehouse namespace; ``query`` runs whenever it is read."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(self.warehouse, name)} AS {query}")
 
+    # -- later sessions -----------------------------------------------------
+    def save(self) -> None:
+        """Record the current tables and views, so that :func:`open_warehouse` finds them.
+
+        Call it when a build is complete: until then a later session sees the build before.
+        """
+        entries = []
+        for ns in (self.staging, self.warehouse):
+            for row in self.spark.sql(f"SHOW TABLES IN {ns}").where("NOT isTemporary").collect():
+                described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(ns, row.tableName)}").collect()
+                details = {r.col_name: r.data_type for r in described}
+                entries.append((ns, row.tableName, details.get("View Text"), details.get("Location")))
+        saved = self.spark.createDataFrame(entries, "namespace string, name string, query string, path string")
+        saved = saved.coalesce(1).withColumn("saved_at", F.lit(time.time_ns()))
+        saved.write.mode("append").parquet(self._record())
+
+    def _record(self) -> str:
+        return f"{self.root}/{self.warehouse}/_saved"
+
+
+def named_warehouse(spark: SparkSession, root: str, name: str) -> Warehouse:
+    """The warehouse ``name`` under ``root``; its staging tables are in ``{name}_staging``."""
+    return Warehouse(spark, root, staging=f"{name}_staging", warehouse=name)
+
+
+def open_warehouse(spark: SparkSession, root: str, name: str) -> Warehouse:
+    """Register the tables and views last saved for warehouse ``name`` in this session's catalog."""
+    wh = named_warehouse(spark, root, name)
+    saved = spark.read.parquet(wh._record())
+    latest = saved.agg(F.max("saved_at")).first()[0]
+    entries = saved.where(F.col("saved_at") == latest).collect()
+    for entry in entries:
+        if entry.query is None:
+            wh.point_to(entry.namespace, entry.name, entry.path)
+    for entry in entries:
+        if entry.query is not None:
+            wh.publish_view(entry.name, entry.query)
+    return wh
+
 
 def write_jdbc(
     df: DataFrame,
