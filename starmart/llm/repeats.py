@@ -133,7 +133,11 @@ def _string_hashes(contexts: list[bytes], anchors: np.ndarray, length: int) -> t
 
 
 def _match_in_groups(length: int):
-    """Order the suffixes of runs that arrive sorted by anchor; give the span each run repeats."""
+    """Order the suffixes of runs that arrive sorted by anchor; give the spans each run repeats.
+
+    A run can hold strings that occur once between repeated ones, so a new span begins
+    wherever the next repeated string doesn't reach the one before.
+    """
 
     def matched(rows: pa.Table) -> pa.RecordBatch:
         strings, run = _string_hashes(rows["bytes"].to_pylist(), rows["anchor"].to_numpy(), length)
@@ -143,8 +147,11 @@ def _match_in_groups(length: int):
         repeated[order[1:][equal]] = repeated[order[:-1][equal]] = True
         begins = np.searchsorted(run, np.arange(len(rows)))
         at = np.flatnonzero(repeated)
-        runs, low = np.unique(run[at], return_index=True)
-        high = np.append(low[1:], len(at)) - 1
+        new = np.ones(len(at), bool)
+        new[1:] = (np.diff(run[at]) > 0) | (np.diff(at) > length)
+        low = np.flatnonzero(new)
+        high = np.append(low[1:], len(at)) - 1 if len(at) else low
+        runs = run[at[low]]
         first = rows["first"].to_numpy()[runs] - begins[runs]
         own = rows.take(pa.array(runs))
         arrays = [own["id"], own["check"], pa.array(first + at[low]), pa.array(first + at[high] + length)]

@@ -38,3 +38,19 @@ def test_kept_bytes_equal_a_plain_count(spark, monkeypatch, length, crowd):
     raw = [(t or "").encode() for t in texts]
     want = sorted((k or -1, t, kept) for (k, _), t, kept in zip(rows, raw, plain_kept(raw, length)))
     assert sorted((r["id"] or -1, bytes(r["text"]), bytes(r["kept"])) for r in found) == want
+
+
+@pytest.mark.parametrize("crowd", [2000, 2])
+def test_single_changes_in_periodic_texts_stay(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    rng = random.Random(5)
+    texts = []
+    for k in range(80):
+        unit = "".join(rng.choices("0123456789., ", k=rng.randint(3, 40)))
+        rows = unit * (1200 // len(unit))
+        at = rng.randint(300, 800)
+        texts += [rows[:at] + f"<{k}>" + rows[at:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "k long, t string").repartition(4)
+    found = repeats.repeated_spans(docs, "k", "t")
+    kept = dict(found.select("id", repeats.without_spans(F.col("text"), F.col("spans"))).collect())
+    assert [bytes(kept[k]) for k in range(80)] == plain_kept([t.encode() for t in texts], 200)
