@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
 from collections import Counter
 
 import pyarrow as pa
@@ -27,6 +26,9 @@ KINDS = ("assign", "access", "hex", "literal")
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
 )
+# What is left of a value behind the characters that the pattern above takes.
+_QUOTED_REST = {q: re.compile(rf"(?:[^{q}\\\n]|\\.)*(?={q})") for q in "\"'"}
+_BARE_REST = re.compile(r"""(?:[^\s"'`,;(){}\[\]<>&]|&(?![\w.\-]+=))*""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_ASSIGNED, MIN_ACCESS = 6, 20
@@ -34,7 +36,7 @@ MIN_ASSIGNED, MIN_ACCESS = 6, 20
 # name = literal, name: literal, "name": literal, name := literal, name => literal
 _PAIR = re.compile(
     r"""(?P<name>[A-Za-z_$][\w$.\-]{0,99})["'\]]{0,2}[ \t]{0,20}(?::=|=>|[:=](?!=))[ \t]{0,20}"""
-    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|(?P<bare>[^\s"'`,;(){}\[\]<>]+))"""
+    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|(?P<bare>(?:[^\s"'`,;(){}\[\]<>&]|&(?![\w.\-]+=))+))"""
 )
 _OPERATOR = re.compile(r"[=:]")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
@@ -96,21 +98,38 @@ def sensitive_literals(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def _value_end(text: str, assigned: re.Match) -> int:
+    """Where the value of a match of ``_ASSIGN`` ends: at its closing quote, else at a delimiter."""
+    quoted = _QUOTED_REST.get(text[assigned.start(2) - 1])
+    rest = quoted and quoted.match(text, assigned.end())
+    return (rest or _BARE_REST.match(text, assigned.end())).end()
+
+
+def _uncovered(literals: list[tuple[int, int]], known: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The literals that don't lie within a ``known`` span or another literal."""
+    spans = sorted([(start, -end, False) for start, end in known] + [(start, -end, True) for start, end in literals])
+    left, reached = [], -1
+    for start, end, is_literal in spans:
+        if is_literal and -end > reached:
+            left.append((start, -end))
+        reached = max(reached, -end)
+    return left
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """Start, kind (a position in ``KINDS``) and end of every secret, in code points, in order.
 
-    Sensitive literals count where no fixed pattern has found the same place.
+    Where a fixed pattern stops within a value, the whole value counts as a literal
+    too. Literals that lie within another secret are left out.
     """
     assigned = _ASSIGN.finditer(text) if _OPERATOR.search(text) else ()
-    found = [(m.start(), 0, m.end()) for m in assigned if len(m[2]) >= MIN_ASSIGNED]
+    assigned = [m for m in assigned if len(m[2]) >= MIN_ASSIGNED]
+    found = [(m.start(), 0, m.end()) for m in assigned]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = sorted((start, end) for start, _, end in found)
-    for start, end in sensitive_literals(text):
-        before = bisect_left(known, (end,))
-        if not any(known[k][1] > start for k in range(max(0, before - len(KINDS)), before)):
-            found.append((start, 3, end))
-    return sorted(found)
+    literals = [(m.start(2), _value_end(text, m)) for m in assigned] + sensitive_literals(text)
+    left = _uncovered(literals, [(start, end) for start, _, end in found])
+    return sorted(found + [(start, 3, end) for start, end in left])
 
 
 def redact(text: str, mark: str = "[secret]") -> str:
