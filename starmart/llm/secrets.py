@@ -1,9 +1,9 @@
 """Find secrets in source code, configuration and prose.
 
 Two views of a text are combined. Fixed patterns find values behind well-known
-names, access key ids and long hexadecimal strings. Besides, lines with an
-assignment are read as source or configuration syntax, which gives pairs of a name
-and a literal. A name assigned to another name passes its literal on, so a
+names, access key ids and long hexadecimal strings. Besides, assignments
+are read as source or configuration syntax, which gives pairs of a name and a
+literal; a literal can go over several lines. A name assigned to another name passes its literal on, so a
 literal is scored by every name it reaches: sensitive words in the names raise
 the score, as do the length and variety of the literal, while placeholders and
 names of public things lower it.
@@ -38,6 +38,23 @@ _PAIR = re.compile(
     r"""(?P<name>[A-Za-z_$][\w$.\-]{0,99})["'\]]{0,2}[ \t]{0,20}(?::=|=>|[:=](?!=))[ \t]{0,20}"""
     r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|(?P<bare>(?:[^\s"'`,;(){}\[\]<>&]|&(?![\w.\-]+=))+))"""
 )
+# name = """literal""", over any number of lines
+_TRIPLE = re.compile(
+    r"""(?P<name>[A-Za-z_$][\w$.\-]{0,99})["'\]]{0,2}[ \t]{0,20}(?::=|=>|[:=])[ \t]{0,20}[A-Za-z]{0,2}"""
+    r"""(?P<quotes>\"{3}|'{3})(?P<text>.*?)(?P=quotes)""",
+    re.DOTALL,
+)
+# name: | or name: >, with the literal in the deeper indented lines that follow
+_BLOCK = re.compile(
+    r"""^(?P<lead>[ ]*(?:-[ ]+)*)["']?(?P<name>[A-Za-z_$][\w$.\-]{0,99})["']?[ ]*:[ ]+(?:![^\s]*[ ]+)?[|>][-+0-9]{0,2}[ \t]*(?:\#.*)?\r?\n""",
+    re.MULTILINE,
+)
+_INDENTED = re.compile(r"([ ]*)([^\n]*)(?:\n|\Z)")
+# A private key in PEM form; of one that is cut off, the lines that are left.
+_PEM = re.compile(
+    r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]|-(?!----))*+-----END [A-Z0-9 ]*-----|(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,})*)"
+)
 _OPERATOR = re.compile(r"[=:]")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 _PLAIN_NAME = re.compile(r"[A-Za-z_$][\w$.]*")
@@ -53,6 +70,8 @@ HARMLESS_NAMES = {"public", "name", "path", "file", "url", "uri", "id", "type",
 PLACEHOLDERS = re.compile(r"(?i)^(?:x+|\*+|\.+|none|null|true|false|example|changeme|redacted|your[-_ ].*|<.*>|\$\{.*\}|%.*%)$")
 LEAST_SCORE = 4.0
 LEAST_LITERAL = 8
+# Weight of a name that makes a secret even of words with spaces between them.
+STRONG_NAME = 3
 
 
 def name_weight(name: str) -> int:
@@ -63,15 +82,40 @@ def name_weight(name: str) -> int:
 
 def literal_weight(literal: str) -> float:
     """0 for what can't be a secret, else up to 3 by the bits of information in its characters."""
-    if len(literal) < LEAST_LITERAL or " " in literal or PLACEHOLDERS.match(literal):
+    if len(literal) < LEAST_LITERAL or PLACEHOLDERS.match(literal):
         return 0.0
     counts = Counter(literal)
     bits = sum(n * math.log2(len(literal) / n) for n in counts.values())
     return min(3.0, bits / 20)
 
 
+def _stripped(text: str, start: int, end: int) -> tuple[int, int]:
+    """The place of a part of ``text`` without the white space around it."""
+    part = text[start:end]
+    return end - len(part.lstrip()), start + len(part.rstrip())
+
+
+def long_literals(text: str) -> list[tuple[str, int, int]]:
+    """Name, start and end of literals that can go over several lines: in triple quotes or indented blocks."""
+    found = []
+    if '"""' in text or "'''" in text:
+        found += [(m["name"], *_stripped(text, *m.span("text"))) for m in _TRIPLE.finditer(text) if m["text"].strip()]
+    for head in _BLOCK.finditer(text) if "|" in text or ">" in text else ():
+        end = at = head.end()
+        while at < len(text):
+            line = _INDENTED.match(text, at)
+            if line[2].strip():
+                if len(line[1]) <= len(head["lead"]):
+                    break
+                end = line.end()
+            at = line.end()
+        if end > head.end():
+            found.append((head["name"], *_stripped(text, head.end(), end)))
+    return found
+
+
 def sensitive_literals(text: str) -> list[tuple[int, int]]:
-    """Places of literals that reach a name telling of a secret."""
+    """Places of literals that reach a name telling of a secret, and of private keys in PEM form."""
     pairs, at = [], 0
     while operator := _OPERATOR.search(text, at):
         start = text.rfind("\n", 0, operator.start()) + 1
@@ -79,22 +123,27 @@ def sensitive_literals(text: str) -> list[tuple[int, int]]:
         at = len(text) if at < 0 else at
         pairs.extend(_PAIR.finditer(text, start, at))
     names: dict[str, str] = {}  # name -> the name that it passes its literal on to
-    for pair in pairs:
-        if pair["bare"] and _PLAIN_NAME.fullmatch(pair["bare"]):
-            names[pair["bare"]] = pair["name"]
-    found = []
+    literals = long_literals(text) if pairs else []
     for pair in pairs:
         group = next(g for g in ("double", "single", "bare") if pair[g] is not None)
-        value = literal_weight(pair[group])
-        if not value or (group == "bare" and _PLAIN_NAME.fullmatch(pair["bare"]) and not re.search(r"\d", pair["bare"])):
+        if group == "bare" and _PLAIN_NAME.fullmatch(pair["bare"]):
+            names[pair["bare"]] = pair["name"]
+            if not re.search(r"\d", pair["bare"]):
+                continue
+        literals.append((pair["name"], *pair.span(group)))
+    found = [m.span() for m in _PEM.finditer(text)]
+    for name, start, end in literals:
+        literal = text[start:end]
+        value = literal_weight(literal)
+        if not value:
             continue
-        name, weight, seen = pair["name"], 0, set()
+        weight, seen = 0, set()
         while name and name not in seen:
             weight = max(weight, name_weight(name))
             seen.add(name)
             name = names.get(name)
-        if weight > 0 and weight + value >= LEAST_SCORE:
-            found.append(pair.span(group))
+        if weight + value >= LEAST_SCORE and weight >= (STRONG_NAME if re.search(r"\s", literal) else 1):
+            found.append((start, end))
     return found
 
 
