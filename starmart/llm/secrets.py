@@ -114,6 +114,24 @@ def long_literals(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def reached_weights(passed: dict[str, list[str]], names: set[str]) -> dict[str, int]:
+    """For each name the highest weight among itself and all names that its literal reaches.
+
+    ``passed`` holds for a name those whose literals it takes. Weights spread from the
+    heaviest name backwards, so each name is visited once.
+    """
+    weights = {name: name_weight(name) for name in names}
+    best: dict[str, int] = {}
+    for heaviest in sorted(weights, key=weights.get, reverse=True):
+        waiting = [heaviest]
+        while waiting:
+            name = waiting.pop()
+            if name not in best:
+                best[name] = weights[heaviest]
+                waiting += passed.get(name, ())
+    return best
+
+
 def sensitive_literals(text: str) -> list[tuple[int, int]]:
     """Places of literals that reach a name telling of a secret, and of private keys in PEM form."""
     pairs, at = [], 0
@@ -122,26 +140,23 @@ def sensitive_literals(text: str) -> list[tuple[int, int]]:
         at = text.find("\n", operator.start())
         at = len(text) if at < 0 else at
         pairs.extend(_PAIR.finditer(text, start, at))
-    names: dict[str, str] = {}  # name -> the name that it passes its literal on to
+    passed: dict[str, list[str]] = {}  # name -> the names assigned to it
     literals = long_literals(text) if pairs else []
     for pair in pairs:
         group = next(g for g in ("double", "single", "bare") if pair[g] is not None)
         if group == "bare" and _PLAIN_NAME.fullmatch(pair["bare"]):
-            names[pair["bare"]] = pair["name"]
+            passed.setdefault(pair["name"], []).append(pair["bare"])
             if not re.search(r"\d", pair["bare"]):
                 continue
         literals.append((pair["name"], *pair.span(group)))
+    weights = reached_weights(passed, {name for name, _, _ in literals}.union(passed))
     found = [m.span() for m in _PEM.finditer(text)]
     for name, start, end in literals:
         literal = text[start:end]
         value = literal_weight(literal)
         if not value:
             continue
-        weight, seen = 0, set()
-        while name and name not in seen:
-            weight = max(weight, name_weight(name))
-            seen.add(name)
-            name = names.get(name)
+        weight = weights[name]
         if weight + value >= LEAST_SCORE and weight >= (STRONG_NAME if re.search(r"\s", literal) else 1):
             found.append((start, end))
     return found
