@@ -18,7 +18,7 @@ from starmart.llm import byte_bpe, contamination, language_id, secrets, simhash
 from starmart.llm.jobs import language_model
 from starmart.session import scratch_path
 
-LEAST_LANGUAGE_SCORE = 0.4
+LEAST_LANGUAGE_CERTAINTY = 0.4
 
 
 def _keep(docs: DataFrame, result: Column, condition: Callable[[Column], Column]) -> DataFrame:
@@ -28,9 +28,9 @@ def _keep(docs: DataFrame, result: Column, condition: Callable[[Column], Column]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose words mostly belong to one of the corpus's languages; those without letters go."""
+    """Keep documents whose words clearly belong to the corpus's languages, one or several; those without letters go."""
     found = language_id.language_column(F.col("text"), language_model(docs))
-    return _keep(docs, found, lambda r: r["score"] >= LEAST_LANGUAGE_SCORE)
+    return _keep(docs, found, lambda r: r["certainty"] >= LEAST_LANGUAGE_CERTAINTY)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -230,8 +230,8 @@ class Tagger:
         self.words: dict[bytes, int] = {}
         self.table = np.zeros((0, len(model.languages)), np.float32)
 
-    def classify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Language and mean word probability of each text."""
+    def classify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language of each text, its mean word probability, and the mean of each word's highest probability."""
         words = [words_of(t) if self.model.languages else [] for t in texts]
         if len(self.words) > CACHED_WORDS:
             self.words, self.table = {}, self.table[:0]
@@ -240,10 +240,10 @@ class Tagger:
             self.words.update(zip(new, range(len(self.words), len(self.words) + len(new))))
             self.table = np.concatenate((self.table, self.model.scores(new).astype(np.float32)))
         counts = np.fromiter(map(len, words), np.int64, len(words))
-        names, means = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        names, means, certainty = [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         some = np.flatnonzero(counts)
         if not len(some):
-            return names, means
+            return names, means, certainty
         ids = np.fromiter(map(self.words.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
         starts = np.cumsum(counts[some]) - counts[some]
         probability = marginals(self.table[ids], self.model.transitions, starts)
@@ -251,22 +251,26 @@ class Tagger:
         for k, best in zip(some.tolist(), average.argmax(axis=1).tolist()):
             names[k] = self.model.languages[best]
         means[some] = average.max(axis=1)
-        return names, np.minimum(means, 1.0)
+        certainty[some] = np.add.reduceat(probability.max(axis=1), starts) / counts[some]
+        return names, np.minimum(means, 1.0), np.minimum(certainty, 1.0)
 
 
 def language_column(text: Column, model: LanguageModel) -> Column:
-    """A struct of each text's ``language`` and ``score``, from 0 to 1.
+    """A struct of each text's ``language``, ``score`` and ``certainty``, both from 0 to 1.
 
-    Texts that are null or have no letter get ``und`` and 0.
+    The score is the language's share of the words; the certainty tells how sure the
+    words' own languages are, however many a text mixes. Texts that are null or have
+    no letter get ``und`` and 0.
     """
 
     def start():
         tagger = Tagger(model)
 
         def work(texts: pa.Array) -> pa.Array:
-            names, scores = tagger.classify(texts.to_pylist())
-            return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], names=["language", "score"])
+            names, scores, certainty = tagger.classify(texts.to_pylist())
+            columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(certainty)]
+            return pa.StructArray.from_arrays(columns, names=["language", "score", "certainty"])
 
         return work
 
-    return text_function("language string, score double", start, most_bytes=1 << 20)(text)
+    return text_function("language string, score double, certainty double", start, most_bytes=1 << 20)(text)

@@ -49,8 +49,9 @@ def test_languages_of_unseen_and_mixed_texts(spark):
     found = docs.select("want", language_id.language_column(F.col("t"), model).alias("f")).collect()
     assert all(r["want"] == r["f"]["language"] and 0 <= r["f"]["score"] <= 1 for r in found)
     words = language_id.Tagger(model)
-    names, scores = words.classify([made_up(rng, "fr", 50) + " " + made_up(rng, "en", 45)])
+    names, scores, certainty = words.classify([made_up(rng, "fr", 50) + " " + made_up(rng, "en", 45)])
     assert names == ["fr"] and 0.4 < scores[0] < 0.65  # about half of its words
+    assert certainty[0] > 0.8
 
 
 def test_models_without_training_texts(spark):

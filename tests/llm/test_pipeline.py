@@ -31,3 +31,18 @@ def test_each_stage_takes_effect(spark, tmp_path):
     cleaned = {r["doc_id"]: r for r in corpus_pipeline.without_secrets(spark, docs, str(tmp_path)).collect()}
     assert cleaned[44]["text"].endswith(" [secret]") and cleaned[44]["n_chars"] == len(cleaned[44]["text"])
     assert cleaned[42]["text"] is None and cleaned[43]["n_chars"] == 7 and len(cleaned) == len(rows)
+
+
+def test_texts_that_mix_all_languages_stay(spark, tmp_path):
+    """The four languages are invented, each with letters of its own."""
+    rng = random.Random(12)
+    letters = {"a1": "abcdef", "b1": "ghijkl", "c1": "mnopqr", "d1": "stuvwx"}
+
+    def text(language, size):
+        return " ".join("".join(rng.choices(letters[language], k=rng.randint(3, 8))) for _ in range(size))
+
+    rows = [(k, text(x, 60), x) for k, x in enumerate(list(letters) * 30)]
+    rows += [(500, " ".join(text(x, 15) for x in letters), None), (501, "12 %%", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()}
+    assert kept == {*range(120), 500}
