@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import byte_bpe, contamination, html_text, language_id, repeats, secrets, shards, simhash, toxicity, vector_search
+from starmart.llm import byte_bpe, contamination, html_text, language_id, repeats, secrets, shards, simhash, toxicity, vector_groups, vector_search
 
 SHARDS = 16
 
@@ -100,6 +100,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding, among those of its label with a cosine of 0.93 or more."""
+    found = vector_groups.near_vector_groups(_table(spark, folder, "embeddings"), "vec_id", "embedding", "label", 0.93)
+    return found.select(
+        F.col("id").alias("vec_id"), F.col("links").alias("n_links"), "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
+    )
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_main_text(_table(spark, folder, "pages"), "page_id", "url", "html").select(
