@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import insights, load, marts, models, operations, quality
+from starmart.plans import delivery, insights, load, marts, models, operations, quality
 from starmart.plans.dimensions import Dimensions, build_dimensions, default_category, translate_category
 from starmart.plans.fact import ALL_PARTS, fact_lines, order_level, sales_fact, typed_reviews
 from starmart.plans.staging import staged_tables
@@ -376,6 +376,14 @@ def load_warehouse_from_csv(spark: SparkSession, csv_root: str, warehouse_root:
     return counts
 
 
+def refresh_warehouse(spark: SparkSession, root: str, warehouse_root: str, name: str) -> DataFrame:
+    """Refresh the lasting warehouse ``name`` from a delivery, or list what is wrong with it.
+
+    A delivery with any violation changes nothing but the returned list of them.
+    """
+    return delivery.refresh_warehouse(spark, read_sources(spark, root), named_warehouse(spark, warehouse_root, name))
+
+
 # -- models ---------------------------------------------------------------------
 def model_features(spark: SparkSession, root: str) -> DataFrame:
     """Per-order features of every order, from the orders and their fact rows."""

@@ -150,15 +150,20 @@ def publish_marts(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 # -- full refresh -------------------------------------------------------------
-def build_warehouse(spark: SparkSession, sources: Sources, wh: Warehouse, publish: bool = True) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, sources: Sources, wh: Warehouse, publish: bool = True, checked: bool = False
+) -> DataFrame:
     """Check the sources and reset both namespaces, then load dimensions, staging, fact and (with ``publish``) views.
 
     Sources with repeated keys, missing required values or values over the limits
-    are refused before anything is reset.
+    are refused before anything is reset, unless they are known to be ``checked``.
+    To keep the existing tables until a build is complete, use
+    :func:`starmart.plans.delivery.refresh_warehouse`.
     Stops at the first failure; rerunning from the start rebuilds everything.
     Returns the row counts of the loaded dimensions and the fact.
     """
-    validate_sources(sources)
+    if not checked:
+        validate_sources(sources)
     wh.reset()
     # Fixed dimensions, loaded dimensions and staging tables are independent:
     # they are written together and committed in that order.

@@ -54,9 +54,13 @@ class Warehouse:
 
         Dropping forgets the tables; their files stay where they were written.
         """
+        self.forget()
+        return self.ensure()
+
+    def forget(self) -> None:
+        """Drop both namespaces from the catalog; the tables' files stay."""
         for ns in (self.staging, self.warehouse):
             self.spark.sql(f"DROP DATABASE IF EXISTS {ns} CASCADE")
-        return self.ensure()
 
     # -- tables -----------------------------------------------------------
     def name(self, namespace: str, table: str) -> str:
@@ -151,23 +155,61 @@ class Warehouse:
         """Create or replace a view in the warehouse namespace; ``query`` runs whenever it is read."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(self.warehouse, name)} AS {query}")
 
-    # -- later sessions -----------------------------------------------------
+    # -- records of finished builds -------------------------------------------
     def save(self) -> None:
         """Record the current tables and views, so that :func:`open_warehouse` finds them.
 
         Call it when a build is complete: until then a later session sees the build before.
         """
+        self._record(self._entries())
+
+    def successor(self) -> "Warehouse":
+        """A warehouse with namespaces of its own, in which the next build of this one can grow."""
+        tag = uuid.uuid4().hex[:10]
+        return Warehouse(self.spark, self.root, f"{self.staging}_{tag}", f"{self.warehouse}_{tag}")
+
+    def take_over(self, built: "Warehouse", views: Mapping[str, str]) -> None:
+        """Make the tables of the finished warehouse ``built`` the current ones, all at once.
+
+        One record, written as one file, is the switch. The catalog's entries follow it; if that
+        is interrupted, :meth:`restore` completes it. Tables that ``built`` lacks stay.
+        """
+        own = {built.staging: self.staging, built.warehouse: self.warehouse}
+        tables = [(own[ns], name, None, path) for ns, name, query, path in built._entries() if query is None]
+        taken = {entry[:2] for entry in tables} | {(self.warehouse, name) for name in views}
+        kept = [entry for entry in self._entries() if entry[:2] not in taken]
+        self._record(kept + tables + [(self.warehouse, name, query, None) for name, query in views.items()])
+        self.restore()
+
+    def restore(self) -> "Warehouse":
+        """Point the catalog at the tables and views of the last record."""
+        saved = self.spark.read.parquet(self._record_path())
+        latest = saved.agg(F.max("saved_at")).first()[0]
+        entries = saved.where(F.col("saved_at") == latest).collect()
+        for entry in entries:
+            if entry.query is None:
+                self.point_to(entry.namespace, entry.name, entry.path)
+        for entry in entries:
+            if entry.query is not None:
+                self.publish_view(entry.name, entry.query)
+        return self
+
+    def _entries(self) -> list[tuple[str, str, str | None, str | None]]:
+        """(namespace, name, query of a view, folder of a table) of everything in the catalog."""
         entries = []
         for ns in (self.staging, self.warehouse):
             for row in self.spark.sql(f"SHOW TABLES IN {ns}").where("NOT isTemporary").collect():
                 described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(ns, row.tableName)}").collect()
                 details = {r.col_name: r.data_type for r in described}
                 entries.append((ns, row.tableName, details.get("View Text"), details.get("Location")))
+        return entries
+
+    def _record(self, entries: Sequence[tuple[str, str, str | None, str | None]]) -> None:
         saved = self.spark.createDataFrame(entries, "namespace string, name string, query string, path string")
         saved = saved.coalesce(1).withColumn("saved_at", F.lit(time.time_ns()))
-        saved.write.mode("append").parquet(self._record())
+        saved.write.mode("append").parquet(self._record_path())
 
-    def _record(self) -> str:
+    def _record_path(self) -> str:
         return f"{self.root}/{self.warehouse}/_saved"
 
 
@@ -178,17 +220,7 @@ def named_warehouse(spark: SparkSession, root: str, name: str) -> Warehouse:
 
 def open_warehouse(spark: SparkSession, root: str, name: str) -> Warehouse:
     """Register the tables and views last saved for warehouse ``name`` in this session's catalog."""
-    wh = named_warehouse(spark, root, name)
-    saved = spark.read.parquet(wh._record())
-    latest = saved.agg(F.max("saved_at")).first()[0]
-    entries = saved.where(F.col("saved_at") == latest).collect()
-    for entry in entries:
-        if entry.query is None:
-            wh.point_to(entry.namespace, entry.name, entry.path)
-    for entry in entries:
-        if entry.query is not None:
-            wh.publish_view(entry.name, entry.query)
-    return wh
+    return named_warehouse(spark, root, name).restore()
 
 
 def write_jdbc(
