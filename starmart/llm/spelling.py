@@ -4,7 +4,7 @@ Comparing every word with all others, or joining on all strings one edit away, i
 much for a large vocabulary. So letters are first hashed to a few symbols. Words one
 edit apart then have reduced forms that are equal or one edit apart, and over so small
 an alphabet all reduced forms one edit away can be listed. They are joined to the reduced
-vocabulary, and what meets there is verified on the words themselves.
+vocabulary, and the words behind reduced forms that meet are verified as they are.
 
 Reduced words are represented by polynomial hashes, which give the hash of every edited
 form from prefix sums without spelling it out.
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-SYMBOLS = 8
+SYMBOLS = 6
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 1 << 64)
 KEYS_AT_ONCE = 1 << 20
@@ -87,10 +87,10 @@ def _reduced_key(word: str) -> Column:
 
 def _list_edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch["word_id"].to_numpy()
+        own = batch["key"].to_numpy()
         for rows, words in _by_length(batch["word"]):
             for which, keys in edited_keys(words):
-                yield pa.RecordBatch.from_pydict({"word_id": ids[rows[which]], "key": keys.view(np.int64)})
+                yield pa.RecordBatch.from_pydict({"key": own[rows[which]], "near_key": keys.view(np.int64)})
 
 
 def word_counts(texts: DataFrame, text_col: str, letters: str, least_length: int, least_count: int) -> DataFrame:
@@ -102,13 +102,16 @@ def word_counts(texts: DataFrame, text_col: str, letters: str, least_length: int
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """All ordered pairs of ``word`` that differ by one inserted, deleted or replaced letter: ``word``, ``near``."""
-    known = words.select("word", F.xxhash64("word").alias("word_id"))
-    edited = known.mapInArrow(_list_edited, "word_id long, key long")
-    reduced = known.select(F.col("word_id").alias("near_id"), _reduced_key("word").alias("key"))
-    pairs = edited.join(reduced, "key").where("word_id <> near_id").select("word_id", "near_id").distinct()
-    spelled = pairs.join(known, "word_id").join(known.toDF("near", "near_id"), "near_id")
-    return spelled.where(F.levenshtein("word", "near", 1) == 1).select("word", "near")
+    """All ordered pairs of ``word`` that differ by one inserted, deleted or replaced letter: ``word``, ``near``.
+
+    Edited forms are listed once for each reduced form, however many words share it.
+    """
+    known = words.select("word", _reduced_key("word").alias("key")).checkpoint()
+    reduced = known.groupBy("key").agg(F.min("word").alias("word"))
+    edited = reduced.select("key", "word").mapInArrow(_list_edited, "key long, near_key long")
+    pairs = edited.join(reduced.select(F.col("key").alias("near_key")), "near_key", "left_semi").distinct()
+    spelled = pairs.join(known, "key").join(known.toDF("near", "near_key"), "near_key")
+    return spelled.where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1)).select("word", "near")
 
 
 def _follow(forms: DataFrame) -> DataFrame:
