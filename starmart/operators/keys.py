@@ -187,3 +187,42 @@ def profile_ranged(ranged: DataFrame, keys: Sequence[str], checks: Mapping[str,
 def number_profiled(ranged: DataFrame, key: str, profile: RangeProfile, start: int = 1) -> DataFrame:
     """Number a range-checkpointed DataFrame from partition counts already measured."""
     return _number_with_counts(ranged, key, profile.rows, start)[0]
+
+
+def number_groups(
+    groups: DataFrame, group: str, size: str, key: str, start: int = 1, checks: Mapping[str, Column] | None = None
+) -> tuple[DataFrame, dict[str, int]]:
+    """Reserve ``size`` consecutive numbers for every group, in ascending order of ``group``.
+
+    Returns ``group`` with its first number as ``key``, and how many groups fail each named check.
+    The numbers are a running total: sorted partitions are summed up first, one row each reaches
+    the driver, and every partition continues from the total before it. So rows can be
+    numbered across all groups while only one row for each group is sorted.
+    """
+    checks = dict(checks or {})
+    flags = [F.coalesce(condition, F.lit(False)).alias(f"_f{i}") for i, condition in enumerate(checks.values())]
+    ranged = range_checkpoint(groups.select(group, F.col(size).cast("long").alias("_size"), *flags), [group])
+    parted = ranged.withColumn("_part", F.shiftright(F.monotonically_increasing_id(), _POSITION_BITS).cast("int"))
+    failed = [F.count_if(f"_f{i}").alias(f"_f{i}") for i in range(len(checks))]
+    offsets, running, found = {}, start, [0] * len(checks)
+    for part in sorted(parted.groupBy("_part").agg(F.sum("_size").alias("rows"), *failed).collect(), key=lambda r: r["_part"]):
+        offsets[part["_part"]] = running
+        running += part["rows"]
+        found = [n + part[f"_f{i}"] for i, n in enumerate(found)]
+
+    def reserve(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        following = None
+        for batch in batches:
+            if batch.num_rows:
+                ends = np.cumsum(batch["_size"].to_numpy())
+                following = offsets[batch["_part"][0].as_py()] if following is None else following
+                first = following + ends - batch["_size"].to_numpy()
+                following += int(ends[-1])
+                yield pa.RecordBatch.from_pydict({group: batch[group], key: first})
+
+    kind = dict(groups.dtypes)[group]
+    numbered = parted.select(group, "_size", "_part").mapInArrow(reserve, f"`{group}` {kind}, `{key}` long")
+    return numbered, dict(zip(checks, found))

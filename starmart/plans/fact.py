@@ -7,11 +7,15 @@ partitioned once and reused. Dimension lookups are left joins that fall back
 to ``-1``; dimensions whose measured size is small are broadcast, larger ones
 are shuffle-joined with adaptive skew splitting. Date keys are computed, not
 looked up.
+
+``sale_key`` numbers the items by order and item number. The orders are sorted and get
+a run of numbers for their items each; an item's place within its order is found where items and
+orders are joined. So the items themselves are shuffled once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import dates
@@ -20,13 +24,12 @@ from starmart.functions.text import pad_zip
 from starmart.operators.aggregates import dominant_value
 from starmart.operators.checks import DataQualityError, require_empty
 from starmart.operators.joins import lookup_key
-from starmart.operators.keys import number_profiled, profile_ranged, range_checkpoint
+from starmart.operators.keys import number_groups
 from starmart.plans.dimensions import Dimensions
 from starmart.plans.staging import parse_errors
 from starmart.session import run_concurrently
-from starmart.schemas import CALENDAR_END, CALENDAR_START, FACT_COLUMNS, UNKNOWN_KEY
+from starmart.schemas import CALENDAR_END, CALENDAR_START, FACT_COLUMNS, MONEY_LIMIT, UNKNOWN_KEY
 
-FACT_GRAIN = ("order_id", "item_no")
 # Dimensions the full fact looks keys up in.
 LOOKUP_DIMENSIONS = ("customer", "seller", "product", "geography")
 
@@ -159,8 +162,11 @@ def _attach(df: DataFrame, lookup: DataFrame, on: str, defaults: dict[str, int])
 
 
 # -- the fact ---------------------------------------------------------------
-def order_level(staged: dict[str, DataFrame], dims: Dimensions, parts=ALL_PARTS) -> DataFrame:
-    """One row per order with the order-grain keys and measure inputs of ``parts``."""
+def order_level(staged: dict[str, DataFrame], dims: Dimensions, parts=ALL_PARTS, prices: bool = True) -> DataFrame:
+    """One row per order with the order-grain keys and measure inputs of ``parts``.
+
+    Without ``prices`` the sum of an order's item prices is left to the caller.
+    """
     orders = typed_orders(staged["market_orders"])
     if "customer" in parts or "customer_geo" in parts:
         geo_key = "customer_geo_key" if "customer_geo" in parts else None
@@ -170,10 +176,9 @@ def order_level(staged: dict[str, DataFrame], dims: Dimensions, parts=ALL_PARTS)
         status = F.broadcast(known(dims.status, "status_key"))
         orders = lookup_key(orders, status, "order_status", "status", "status_key")
     if "payments" in parts:
-        items = typed_items(staged["order_items"])
-        orders = orders.join(price_rollup(items), "order_id", "left").join(
-            payment_rollup(typed_payments(staged["order_payments"])), "order_id", "left"
-        )
+        if prices:
+            orders = orders.join(price_rollup(typed_items(staged["order_items"])), "order_id", "left")
+        orders = orders.join(payment_rollup(typed_payments(staged["order_payments"])), "order_id", "left")
         types = F.broadcast(known(dims.payment_type, "payment_key"))
         orders = lookup_key(orders, types, "payment_type", "payment_type", "payment_key")
     if "reviews" in parts:
@@ -182,18 +187,24 @@ def order_level(staged: dict[str, DataFrame], dims: Dimensions, parts=ALL_PARTS)
 
 
 def fact_lines(
-    staged: dict[str, DataFrame], dims: Dimensions, parts=ALL_PARTS, items: DataFrame | None = None
+    staged: dict[str, DataFrame], dims: Dimensions, parts=ALL_PARTS, numbers: DataFrame | None = None
 ) -> DataFrame:
     """The fact: one row per item whose order exists.
 
     ``parts`` selects the optional column groups of :data:`PARTS`; the rest of
-    the fact's columns are always present. ``items`` defaults to the typed
-    staged items; pass :func:`keyed_items` to carry ``sale_key``.
+    the fact's columns are always present. ``numbers`` holds the first ``sale_key`` of
+    every order (see :func:`order_numbers`); without it the fact has none.
     """
     parts = frozenset(parts)
-    if items is None:
-        items = typed_items(staged["order_items"])
-    lines = items.join(order_level(staged, dims, parts), "order_id", "inner")
+    items, orders = typed_items(staged["order_items"]), order_level(staged, dims, parts, prices=numbers is None)
+    if numbers is None:
+        lines = items.join(orders, "order_id", "inner")
+    else:
+        own = Window.partitionBy("order_id")
+        place = F.row_number().over(own.orderBy("item_no")) - 1
+        lines = items.join(orders.join(numbers, "order_id"), "order_id", "inner").withColumns(
+            {"sale_key": F.col("first_key") + place, "price_total": F.sum("price").over(own)}
+        )
     if "product" in parts:
         lookup = dims.broadcastable("product", known(dims.product, "product_key").select("product_id", "product_key"))
         lines = _attach(lines, lookup, "product_id", {"product_key": UNKNOWN_KEY})
@@ -224,7 +235,7 @@ def fact_lines(
         "is_late": late_flag("delivered_at", "estimated_at"),
     }
     skipped = {c for part, cols in PARTS.items() if part not in parts for c in cols}
-    if "sale_key" not in items.columns:
+    if numbers is None:
         skipped.add("sale_key")
     return lines.select(*[expr.alias(name) for name, expr in measures.items() if name not in skipped])
 
@@ -233,43 +244,46 @@ def require_parsable(staged: dict[str, DataFrame]) -> None:
     require_empty(parse_errors(staged), "staged values that do not parse")
 
 
-def item_checks(start=CALENDAR_START, end=CALENDAR_END) -> dict[str, F.Column]:
-    """Row rules of the fact's item rows: a present grain, a purchase date and dates in the calendar."""
+def order_checks(start=CALENDAR_START, end=CALENDAR_END) -> dict[str, F.Column]:
+    """Rules of an order with items: one row, numbered items, and dates in the calendar."""
     lo, hi = int(start.strftime("%Y%m%d")), int(end.strftime("%Y%m%d"))
     p, d = F.col("purchase_date_key"), F.col("delivery_date_key")
     return {
         "missing purchase date": p.isNull(),
         "purchase outside the calendar": (p < lo) | (p > hi),
         "delivery outside the calendar": (d != UNKNOWN_KEY) & ((d < lo) | (d > hi)),
-        "missing grain": F.col("order_id").isNull() | F.col("item_no").isNull(),
+        "missing item number": F.col("unnumbered"),
+        "price or freight over the limit": F.col("too_large"),
+        "repeated (order_id, item_no)": F.col("copies") > 1,
+        "repeated order_id": F.col("orders") > 1,
     }
 
 
-def keyed_items(
-    staged: dict[str, DataFrame], start: int = 1, validate: bool = True, orders: DataFrame | None = None
-) -> DataFrame:
-    """Typed items whose order exists, validated and numbered ``sale_key`` by (order_id, item_no).
+def order_numbers(staged: dict[str, DataFrame], start: int = 1, validate: bool = True) -> DataFrame:
+    """``order_id`` and ``first_key``, the ``sale_key`` of its first item, for every order with items.
 
-    Only the item rows and two date keys of their orders are range partitioned
-    and checkpointed, so the sampling pass behind the range bounds reads items
-    and orders, not the whole fact plan. ``orders`` restricts the fact to
-    those staged orders (for incremental loads).
+    The orders' items are counted on the way, so repeated items and dates outside the
+    calendar are found here and stop the load.
     """
-    order_dates = typed_orders(staged["market_orders"] if orders is None else orders).select(
+    large = [F.coalesce(F.abs(F.col(c).try_cast("decimal(38,2)")) >= F.lit(MONEY_LIMIT).cast("decimal(38,2)"), F.lit(False)) for c in ("price", "freight_value")]
+    items = staged["order_items"].select("order_id", parse_int("order_item_id").alias("item_no"), (large[0] | large[1]).alias("too_large"))
+    copies = items.repartition("order_id").groupBy("order_id", "item_no").agg(F.count("*").alias("copies"), F.max("too_large").alias("too_large"))
+    sizes = copies.groupBy("order_id").agg(
+        F.sum("copies").alias("items"), F.max("copies").alias("copies"),
+        F.max(F.col("item_no").isNull()).alias("unnumbered"), F.max("too_large").alias("too_large"),
+    )
+    order_dates = typed_orders(staged["market_orders"]).select(
         "order_id",
         dates.date_key("purchased_at").alias("purchase_date_key"),
         dates.date_key_or_unknown("delivered_at").alias("delivery_date_key"),
     )
-    items = typed_items(staged["order_items"]).join(order_dates, "order_id", "inner")
-    ranged = range_checkpoint(items, list(FACT_GRAIN))
-    profile = profile_ranged(ranged, list(FACT_GRAIN), item_checks() if validate else {})
-    if validate:
-        bad = {k: v for k, v in profile.flags.items() if v}
-        if profile.repeated:
-            bad["repeated (order_id, item_no)"] = profile.repeated
-        if bad:
-            raise DataQualityError(f"sales fact: {bad}")
-    return number_profiled(ranged, "sale_key", profile, start).drop("purchase_date_key", "delivery_date_key")
+    first = [F.first(c).alias(c) for c in (*sizes.columns[1:], "purchase_date_key", "delivery_date_key")]
+    sold = sizes.join(order_dates, "order_id").groupBy("order_id").agg(F.count("*").alias("orders"), *first)
+    numbers, failed = number_groups(sold, "order_id", "items", "first_key", start, order_checks() if validate else {})
+    bad = {what: orders for what, orders in failed.items() if orders}
+    if bad:
+        raise DataQualityError(f"sales fact, orders with faults: {bad}")
+    return numbers
 
 
 def sales_fact(
@@ -281,14 +295,15 @@ def sales_fact(
 ) -> DataFrame:
     """The validated fact with ``sale_key`` numbered from ``start`` by (order_id, item_no).
 
-    Staged text is checked to parse, the item grain and the calendar range are
-    checked on the keyed items, and only then is the fact planned.
+    Staged text is checked to parse, the item grain and the calendar range are checked
+    while the orders are numbered, and only then is the fact planned. ``orders`` restricts
+    the fact to those staged orders.
     """
     chosen = staged if orders is None else dict(staged, market_orders=orders)
-    steps = {"keyed": lambda: keyed_items(staged, start=start, validate=validate, orders=orders)}
+    steps = {"numbers": lambda: order_numbers(chosen, start=start, validate=validate)}
     if validate:
         steps = {"parsable": lambda: require_parsable(chosen), **steps}
     for name in LOOKUP_DIMENSIONS:
         steps[name] = lambda n=name: dims.get(n)
-    keyed = run_concurrently(steps)["keyed"]
-    return fact_lines(chosen, dims, ALL_PARTS, items=keyed).select(*FACT_COLUMNS)
+    numbers = run_concurrently(steps)["numbers"]
+    return fact_lines(chosen, dims, ALL_PARTS, numbers).select(*FACT_COLUMNS)

@@ -25,6 +25,7 @@ from starmart.plans.dimensions import (
     product_dimension,
     product_source,
     seller_dimension,
+    seller_source,
     status_dimension,
     validate_geography,
 )
@@ -249,6 +250,11 @@ def upsert_customers(wh: Warehouse, customers: DataFrame) -> DataFrame:
     return upsert_dimension(wh, "dim_customer", customer_source(customers), "customer_key", "customer_id")
 
 
+def upsert_sellers(wh: Warehouse, sellers: DataFrame) -> DataFrame:
+    """Merge raw seller rows into ``dim_seller``, overwriting attributes (type 1)."""
+    return upsert_dimension(wh, "dim_seller", seller_source(sellers), "seller_key", "seller_id")
+
+
 def upsert_products(wh: Warehouse, products: DataFrame) -> DataFrame:
     """Merge raw product rows into ``dim_product``, overwriting attributes (type 1)."""
     return upsert_dimension(wh, "dim_product", product_source(products), "product_key", "product_id")
