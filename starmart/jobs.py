@@ -15,9 +15,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import delivery, insights, load, marts, models, operations, quality
+from starmart.plans import delivery, insights, load, marts, models, operations, payments, quality
 from starmart.plans.dimensions import Dimensions, build_dimensions, default_category, translate_category
-from starmart.plans.fact import ALL_PARTS, fact_lines, order_level, sales_fact, typed_reviews
+from starmart.plans.fact import ALL_PARTS, fact_lines, order_level, sales_fact, typed_payments, typed_reviews
 from starmart.plans.staging import staged_tables
 from starmart.session import scratch_path
 from starmart.sources.sinks import Warehouse, named_warehouse
@@ -173,6 +173,12 @@ def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
     return marts.payment_mix_by_month(m.fact, m.dims.payment_type)
 
 
+def split_payments_exactly(spark: SparkSession, root: str) -> DataFrame:
+    """What each payment contributed to each item of its order, adding up to the cent."""
+    m = sales_model(spark, root, set())
+    return payments.split_payments(m.fact, typed_payments(m.staged["order_payments"]))
+
+
 def review_score_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Mean review score and share of low scores per product category."""
     m = sales_model(spark, root, {"product", "reviews"})

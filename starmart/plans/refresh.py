@@ -8,6 +8,8 @@ rows are carried over as they are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,9 @@ GRAIN = ["order_id", "item_no"]
 # Keys of members that can arrive after the facts that refer to them.
 MEMBER_KEYS = ["customer_key", "product_key", "seller_key", "customer_geo_key", "seller_geo_key"]
 
+# What else a refresh keeps up to date: called with (warehouse, removed rows, added rows, folder of the new fact).
+Follower = Callable[[Warehouse, DataFrame, DataFrame, str], None]
+
 # The staged columns that an order's fact rows are computed from.
 FACT_SOURCES = {
     "market_orders": (
@@ -65,7 +70,7 @@ def _of_orders(staged: dict[str, DataFrame], orders: DataFrame) -> dict[str, Dat
     return {name: table.join(orders, "order_id", "left_semi") for name, table in staged.items()}
 
 
-def refresh_fact(wh: Warehouse, staged: dict[str, DataFrame], dims: Dimensions) -> DataFrame:
+def refresh_fact(wh: Warehouse, staged: dict[str, DataFrame], dims: Dimensions, follow: Follower | None = None) -> DataFrame:
     """Update the stored fact to what ``staged`` holds now; returns it with a ``change`` for each row.
 
     ``change`` is ``added``, ``updated`` or ``unchanged``. Known rows keep their ``sale_key``; new
@@ -73,6 +78,10 @@ def refresh_fact(wh: Warehouse, staged: dict[str, DataFrame], dims: Dimensions)
     no longer have disappear. ``dims`` must have the keys the fact was built with, which merges into
     stored dimensions keep.
 
+    ``follow`` is called once the new fact is written, before it becomes the current one, with the
+    warehouse, the former and the present rows of all orders that were computed again or are
+    gone, and the new fact's folder.
+
     Changed orders are validated before anything is replaced. The fact is replaced before the digests:
     after a stop between the two, the same orders are computed again and found unchanged.
     """
@@ -98,18 +107,22 @@ def refresh_fact(wh: Warehouse, staged: dict[str, DataFrame], dims: Dimensions)
     current = union_all([kept, updated.select(*FACT_COLUMNS), added.select(*FACT_COLUMNS)])
 
     changes = wh.replace_table(fresh.where("change <> 'unchanged'").select(*GRAIN, "change"), wh.warehouse, CHANGES_TABLE)
-    fact = wh.replace_table(current.select(*FACT_COLUMNS), wh.warehouse, FACT_TABLE)
+    path = wh.write_version(current.select(*FACT_COLUMNS), wh.warehouse, FACT_TABLE)
+    if follow is not None:
+        gone = old.join(digests, "order_id", "left_anti")
+        follow(wh, old.join(changed, "order_id", "left_semi").unionByName(gone), fresh, path)
+    fact = wh.point_to(wh.warehouse, FACT_TABLE, path)
     wh.replace_table(digests, wh.warehouse, DIGESTS_TABLE)
     return fact.join(changes, GRAIN, "left").select(*FACT_COLUMNS, F.coalesce("change", F.lit("unchanged")).alias("change"))
 
 
-def refresh_orders(sources: Sources, wh: Warehouse) -> DataFrame:
+def refresh_orders(sources: Sources, wh: Warehouse, follow: Follower | None = None) -> DataFrame:
     """Bring a stored warehouse up to date with its sources; returns the fact with the ``change`` of each row.
 
     New and changed members are merged into the dimensions, which keep their keys, then the
     staging tables are replaced and the fact is refreshed. Fact rows whose customer, product,
     seller or place was missing are linked once it has arrived. Each step can be repeated, so a
-    refresh that was stopped is simply run again.
+    refresh that was stopped is simply run again. ``follow``: see :func:`refresh_fact`.
     """
     merges = {
         "customers": lambda: upsert_customers(wh, sources.customers),
@@ -119,7 +132,7 @@ def refresh_orders(sources: Sources, wh: Warehouse) -> DataFrame:
         "staging": lambda: load_staging(sources, wh),
     }
     run_concurrently(merges)
-    return refresh_fact(wh, read_staging(wh), read_dimensions(wh))
+    return refresh_fact(wh, read_staging(wh), read_dimensions(wh), follow)
 
 
 def link_late_members(sources: Sources, wh: Warehouse) -> DataFrame:

@@ -72,6 +72,11 @@ class Warehouse:
     def table(self, namespace: str, table: str) -> DataFrame:
         return self.spark.table(self.name(namespace, table))
 
+    def location(self, namespace: str, table: str) -> str:
+        """The folder of a table's current version."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(namespace, table)}")
+        return described.where("col_name = 'Location'").first()["data_type"]
+
     def new_version_path(self, namespace: str, table: str) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         return f"{self.root}/{namespace}/{table}/v-{stamp}-{uuid.uuid4().hex[:8]}"

@@ -61,14 +61,14 @@ def test_changed_orders(spark, tmp_path, stored, monkeypatch):
 
 @pytest.mark.parametrize("stop_at", [refresh.CHANGES_TABLE, load.FACT_TABLE, refresh.DIGESTS_TABLE])
 def test_stopped_refresh_is_repeated(spark, tmp_path, stored, monkeypatch, stop_at):
-    sources, replace = _sources(spark, tmp_path / "after"), stored.replace_table
+    sources, point_to = _sources(spark, tmp_path / "after"), stored.point_to
 
-    def stopping(df, namespace, table):
+    def stopping(namespace, table, *version):
         if table == stop_at:
             raise KeyboardInterrupt
-        return replace(df, namespace, table)
+        return point_to(namespace, table, *version)
 
-    monkeypatch.setattr(stored, "replace_table", stopping)
+    monkeypatch.setattr(stored, "point_to", stopping)
     with pytest.raises(KeyboardInterrupt):
         refresh.refresh_orders(sources, stored)
     monkeypatch.undo()
