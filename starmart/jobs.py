@@ -15,12 +15,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import delivery, insights, load, marts, models, operations, payments, quality
+from starmart.plans import delivery, insights, load, marts, models, operations, payments, quality, running_marts
 from starmart.plans.dimensions import Dimensions, build_dimensions, default_category, translate_category
 from starmart.plans.fact import ALL_PARTS, fact_lines, order_level, sales_fact, typed_payments, typed_reviews
 from starmart.plans.staging import staged_tables
 from starmart.session import scratch_path
-from starmart.sources.sinks import Warehouse, named_warehouse
+from starmart.sources.sinks import Warehouse, lasting_warehouse, named_warehouse
 from starmart.sources.tables import Sources, read_csv_sources, read_sources
 
 
@@ -382,12 +382,26 @@ def load_warehouse_from_csv(spark: SparkSession, csv_root: str, warehouse_root:
     return counts
 
 
-def refresh_warehouse(spark: SparkSession, root: str, warehouse_root: str, name: str) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, root: str, warehouse_root: str, name: str, csv: bool = False) -> DataFrame:
     """Refresh the lasting warehouse ``name`` from a delivery, or list what is wrong with it.
 
-    A delivery with any violation changes nothing but the returned list of them.
+    A delivery with any violation changes nothing but the list of them, which is returned and stored.
     """
-    return delivery.refresh_warehouse(spark, read_sources(spark, root), named_warehouse(spark, warehouse_root, name))
+    wh = lasting_warehouse(spark, warehouse_root, name)
+    violations = delivery.refresh_warehouse(spark, (read_csv_sources if csv else read_sources)(spark, root), wh)
+    wh.save()
+    return violations
+
+
+def update_warehouse(spark: SparkSession, root: str, warehouse_root: str, name: str, csv: bool = False) -> DataFrame:
+    """Bring the lasting warehouse ``name`` up to date with new and changed orders; returns its marts' rows.
+
+    Only those orders are computed, so this suits frequent deliveries; the warehouse must exist.
+    """
+    wh = lasting_warehouse(spark, warehouse_root, name)
+    marts_now = running_marts.update_marts((read_csv_sources if csv else read_sources)(spark, root), wh)
+    wh.save()
+    return marts_now
 
 
 # -- models ---------------------------------------------------------------------

@@ -31,7 +31,7 @@ from starmart.plans.dimensions import (
 )
 from starmart.plans.fact import sales_fact
 from starmart.plans.quality import validate_sources
-from starmart.plans.scd import scd0_insert, scd1_upsert
+from starmart.plans.scd import scd1_upsert, unseen_members
 from starmart.plans.staging import staged_tables
 from starmart.plans.views import mart_views
 from starmart.schemas import FACT_COLUMNS, STAGING_TABLES
@@ -214,8 +214,11 @@ def append_fact_batch(
         earlier = earlier.filter(F.col(BATCH_COLUMN) < batch)
         top = earlier.agg(F.max("sale_key")).first()[0]
         start = (top or 0) + 1
-        orders = orders.join(earlier.select("order_id").distinct(), "order_id", "left_anti")
-    numbered = sales_fact(staged, dims, start=start, orders=orders)
+        orders = orders.join(earlier.select("order_id"), "order_id", "left_anti")
+    # Only what belongs to the batch's orders is checked and summed up.
+    wanted = orders.select("order_id").checkpoint()
+    own = {name: table.join(wanted, "order_id", "left_semi") for name, table in staged.items() if name != "market_orders"}
+    numbered = sales_fact(dict(own, market_orders=orders), dims, start=start)
     (
         numbered.withColumn(BATCH_COLUMN, F.lit(batch))
         .write.mode("overwrite")
@@ -240,9 +243,9 @@ def upsert_dimension(wh: Warehouse, table: str, batch: DataFrame, key: str, natu
 
 
 def insert_dimension(wh: Warehouse, table: str, batch: DataFrame, key: str, natural_key: str) -> DataFrame:
-    """Type 0 insert of unseen members of ``batch``, written as a new version and swapped in."""
-    merged = scd0_insert(wh.table(wh.warehouse, table), batch, key, natural_key)
-    return wh.replace_table(merged, wh.warehouse, table)
+    """Type 0 insert: append the members of ``batch`` that a stored dimension lacks."""
+    unseen = unseen_members(wh.table(wh.warehouse, table), batch, key, natural_key)
+    return wh.append_table(unseen, wh.warehouse, table, [key, natural_key])
 
 
 def upsert_customers(wh: Warehouse, customers: DataFrame) -> DataFrame:

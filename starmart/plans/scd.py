@@ -47,9 +47,9 @@ def scd1_upsert(dim: DataFrame, batch: DataFrame, key: str, natural_key: str) ->
     return kept.unionByName(new).select(*dim.columns).unionByName(unknown)
 
 
-def scd0_insert(dim: DataFrame, batch: DataFrame, key: str, natural_key: str) -> DataFrame:
-    """Add members of ``batch`` whose ``natural_key`` is not in ``dim``; existing rows never change."""
-    members, unknown = _split_unknown(dim, key)
+def unseen_members(dim: DataFrame, batch: DataFrame, key: str, natural_key: str) -> DataFrame:
+    """Rows of ``batch`` whose ``natural_key`` is not in ``dim``, numbered after its largest key."""
+    members, _ = _split_unknown(dim, key)
     unseen = batch.join(members.select(natural_key), natural_key, "left_anti")
-    new = add_surrogate_key(unseen, key, [natural_key], start=_max_key(members, key) + 1)
-    return members.unionByName(new.select(*dim.columns)).unionByName(unknown)
+    return add_surrogate_key(unseen, key, [natural_key], start=_max_key(members, key) + 1).select(*dim.columns)
+

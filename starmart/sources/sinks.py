@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def _columns(df: DataFrame) -> list[tuple[str, str]]:
@@ -141,11 +142,25 @@ class Warehouse:
             path, columns = outcome
             self.point_to(ns, table, path, columns)
 
-    def append_table(self, df: DataFrame, namespace: str, table: str) -> DataFrame:
+    def append_table(self, df: DataFrame, namespace: str, table: str, unique: Sequence[str]) -> DataFrame:
         """Append ``df`` to the current version of a table, matching columns by position.
 
-        Spark commits the appended files as one job, so a failed append adds nothing.
+        Rows in which a ``unique`` column is NULL, repeated or already in the table stop the append
+        before anything is written. Stored rows are read only between the batch's smallest and
+        largest value, so with ascending keys the files' statistics rule out nearly all of them.
+        Spark commits the appended files as one job, so a failed append adds nothing, and a
+        finished one can't be added twice.
         """
+        from starmart.operators.checks import check_unique, require_empty
+
+        stored = self.table(namespace, table)
+        for column in unique:
+            require_empty(df.where(F.col(column).isNull()).limit(1), f"{table}: rows without {column}")
+            require_empty(check_unique(df, [column]), f"{table}: repeated {column}")
+            least, most = df.agg(F.min(column), F.max(column)).first()
+            if least is not None:
+                near = stored.where(F.col(column).between(F.lit(least), F.lit(most))).select(column)
+                require_empty(near.join(df.select(column), column, "left_semi"), f"{table}: known {column}")
         df.write.insertInto(self.name(namespace, table))
         return self.table(namespace, table)
 
@@ -223,6 +238,17 @@ def named_warehouse(spark: SparkSession, root: str, name: str) -> Warehouse:
     return Warehouse(spark, root, staging=f"{name}_staging", warehouse=name)
 
 
+def lasting_warehouse(spark: SparkSession, root: str, name: str) -> Warehouse:
+    """The warehouse ``name`` as last saved, or an empty one if it is new."""
+    wh = named_warehouse(spark, root, name)
+    try:
+        return wh.restore()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return wh.ensure()
+
+
 def open_warehouse(spark: SparkSession, root: str, name: str) -> Warehouse:
     """Register the tables and views last saved for warehouse ``name`` in this session's catalog."""
     return named_warehouse(spark, root, name).restore()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
+from starmart.__main__ import main
 from starmart.schemas import TEXT_SOURCES, TYPED_SOURCES
 from starmart.sources.csv import read_raw_csv, write_csv
 from starmart.sources.sinks import open_warehouse
@@ -46,3 +47,21 @@ def test_malformed_files_fail(spark, tmp_path, text):
     path.write_text(text)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_raw_csv(spark, str(path), ["a", "b"]).select("a").collect()
+
+
+def test_command_line_refreshes_and_updates_a_warehouse(spark, tmp_path, capsys):
+    """A faulty delivery is listed, a clean one loaded, and a changed one followed, each in a new session."""
+    place = str(tmp_path / "warehouses" / "shop_c")
+    # Made up: a price with a decimal comma.
+    bad = _csv_files(spark, str(tmp_path / "bad"), dict(golden.TABLES, order_items=[golden.ITEMS[0][:5] + ("12,90", "1.00")]))
+    fewer = _csv_files(spark, str(tmp_path / "fewer"), dict(golden.TABLES, order_items=golden.ITEMS[:3]))
+    golden.write_tables(spark, str(tmp_path / "all"))
+    for job, source in (("refresh_warehouse", [fewer, "--csv"]), ("refresh_warehouse", [bad, "--csv"]), ("update_warehouse", [str(tmp_path / "all")])):
+        main([job, *source, "--warehouse", place])
+        _forget(spark, "shop_c")
+    assert "12,90" in capsys.readouterr().out
+    open_warehouse(spark, str(tmp_path / "warehouses"), "shop_c")
+    assert golden.normalise(spark.table("shop_c.fact_sales").orderBy("sale_key").collect()) == golden.FACT
+    assert golden.normalise(spark.table("shop_c.monthly_sales").collect()) == golden.MONTHLY_SALES
+    with pytest.raises(SystemExit):
+        main(["refresh_warehouse", fewer])

@@ -96,3 +96,15 @@ def test_views_follow_the_fact(spark, tmp_path):
     assert shown(wh, "monthly_sales") == [(2017, 2, "Fevereiro", "2017-02-01", 1, 2, "30.00", "30.00")]
     assert shown(wh, "seller_delivery") == [("SP", "s1", 2, 2, "100.00", "7.0", "7.0")]
     assert shown(other, "monthly_sales") == expected["monthly_sales"]
+
+
+def test_append_adds_only_new_valid_rows(spark):
+    wh = new_warehouse(spark)
+    schema = "k long, name string"
+    wh.replace_table(spark.createDataFrame([(1, "a"), (2, "b")], schema), wh.warehouse, "dim")
+    wh.append_table(spark.createDataFrame([(3, "c"), (4, "aa")], schema), wh.warehouse, "dim", ["k", "name"])
+    for rows, message in [([(4, "d")], "known k"), ([(5, "b")], "known name"), ([(5, "d"), (5, "e")], "repeated k"), ([(None, "d")], "without k")]:
+        with pytest.raises(DataQualityError, match=message):
+            wh.append_table(spark.createDataFrame(rows, schema), wh.warehouse, "dim", ["k", "name"])
+    wh.append_table(spark.createDataFrame([], schema), wh.warehouse, "dim", ["k", "name"])
+    assert sorted(map(tuple, wh.table(wh.warehouse, "dim").collect())) == [(1, "a"), (2, "b"), (3, "c"), (4, "aa")]

@@ -59,19 +59,20 @@ def test_changed_orders(spark, tmp_path, stored, monkeypatch):
     assert computed == [2]  # o3 and o4 still lack a place or other members; the rest isn't computed again
 
 
-@pytest.mark.parametrize("stop_at", [refresh.CHANGES_TABLE, load.FACT_TABLE, refresh.DIGESTS_TABLE])
-def test_stopped_refresh_is_repeated(spark, tmp_path, stored, monkeypatch, stop_at):
+def test_stopped_refresh_is_repeated(spark, tmp_path, stored, monkeypatch):
+    """Each run gets one table further than the one before it."""
     sources, point_to = _sources(spark, tmp_path / "after"), stored.point_to
+    for stop_at in (refresh.CHANGES_TABLE, load.FACT_TABLE, refresh.DIGESTS_TABLE):
 
-    def stopping(namespace, table, *version):
-        if table == stop_at:
-            raise KeyboardInterrupt
-        return point_to(namespace, table, *version)
+        def stopping(namespace, table, *version):
+            if table == stop_at:
+                raise KeyboardInterrupt
+            return point_to(namespace, table, *version)
 
-    monkeypatch.setattr(stored, "point_to", stopping)
-    with pytest.raises(KeyboardInterrupt):
-        refresh.refresh_orders(sources, stored)
-    monkeypatch.undo()
+        monkeypatch.setattr(stored, "point_to", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            refresh.refresh_orders(sources, stored)
+        monkeypatch.undo()
     refresh.refresh_orders(sources, stored)
     assert _fact(stored) == _expected()
 

@@ -55,20 +55,21 @@ def test_marts_follow_changed_orders(spark, tmp_path, stored, monkeypatch):
     assert sorted(computed, key=sorted) == [{"o0", "o2", "o4"}, {"o2", "o3", "o4"}]
 
 
-@pytest.mark.parametrize("stop_at", [TOTALS_TABLE, load.FACT_TABLE])
-def test_stopped_update_is_repeated(spark, tmp_path, stored, monkeypatch, stop_at):
+def test_stopped_update_is_repeated(spark, tmp_path, stored, monkeypatch):
+    """Stopped before the totals and then before the fact is replaced, the marts stay as they were."""
     sources, point_to, before = _sources(spark, tmp_path / "after"), stored.point_to, _stored(stored)
-
-    def stopping(namespace, table, *version):
-        if table == stop_at:
-            raise KeyboardInterrupt
-        return point_to(namespace, table, *version)
-
-    monkeypatch.setattr(stored, "point_to", stopping)
-    with pytest.raises(KeyboardInterrupt):
-        update_marts(sources, stored)
-    monkeypatch.undo()
-    assert _stored(stored) == before
+    for stop_at in (TOTALS_TABLE, load.FACT_TABLE):
+
+        def stopping(namespace, table, *version):
+            if table == stop_at:
+                raise KeyboardInterrupt
+            return point_to(namespace, table, *version)
+
+        monkeypatch.setattr(stored, "point_to", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            update_marts(sources, stored)
+        monkeypatch.undo()
+        assert _stored(stored) == before
     update_marts(sources, stored)
     assert _stored(stored) == _expected(stored)
 
