@@ -211,16 +211,16 @@ def number_groups(
         found = [n + part[f"_f{i}"] for i, n in enumerate(found)]
 
     def reserve(batches):
-        import numpy as np
         import pyarrow as pa
+        import pyarrow.compute as pc
 
         following = None
         for batch in batches:
             if batch.num_rows:
-                ends = np.cumsum(batch["_size"].to_numpy())
                 following = offsets[batch["_part"][0].as_py()] if following is None else following
-                first = following + ends - batch["_size"].to_numpy()
-                following += int(ends[-1])
+                ends = pc.cumulative_sum(batch["_size"], following)
+                first = pc.subtract(ends, batch["_size"])
+                following = ends[-1].as_py()
                 yield pa.RecordBatch.from_pydict({group: batch[group], key: first})
 
     kind = dict(groups.dtypes)[group]

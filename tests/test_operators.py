@@ -76,3 +76,17 @@ def test_surrogate_keys_with_step(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",)], "k string")
     keyed = add_surrogate_key(df, "key", ["k"], start=100, step=10)
     assert sorted((r.k, r.key) for r in keyed.collect()) == [("a", 100), ("b", 110), ("c", 120)]
+
+
+def test_groups_get_runs_of_numbers(spark):
+    from starmart.operators.keys import number_groups
+
+    sizes = {f"g{k:03}": k % 7 + 1 for k in range(300)}
+    groups = spark.createDataFrame(list(sizes.items()), "g string, size int").repartition(5)
+    numbered, failed = number_groups(groups, "g", "size", "first", 10, {"large": F.col("size") > 5, "none": F.col("size") < 0})
+    expected, following = {}, 10
+    for group, size in sizes.items():
+        expected[group], following = following, following + size
+    assert dict(map(tuple, numbered.collect())) == expected
+    assert failed == {"large": sum(n > 5 for n in sizes.values()), "none": 0}
+    assert number_groups(groups.limit(0), "g", "size", "first")[0].count() == 0
