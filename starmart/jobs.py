@@ -2,8 +2,8 @@
 
 Every function here takes a SparkSession and the folder holding the source
 tables as ``{name}.parquet`` and returns a DataFrame. Marts are computed from
-the sources: the dimensions are built and keyed, the fact is planned, and the
-mart aggregates it. Jobs that write (staging, dimensions, warehouse, merges)
+the sources: the fact is planned with natural keys, and the mart joins each
+dimension once and aggregates. Jobs that write (staging, dimensions, warehouse, merges)
 write under a fresh folder inside the session's checkpoint folder, which a
 cluster keeps on shared storage.
 """
@@ -16,7 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import delivery, insights, load, marts, models, operations, payments, quality, running_marts
-from starmart.plans.dimensions import Dimensions, build_dimensions, default_category, translate_category
+from starmart.plans.dimensions import (
+    Dimensions,
+    build_dimensions,
+    default_category,
+    natural_dimension,
+    natural_dimensions,
+    translate_category,
+)
 from starmart.plans.fact import ALL_PARTS, fact_lines, order_level, sales_fact, typed_payments, typed_reviews
 from starmart.plans.staging import staged_tables
 from starmart.session import scratch_path
@@ -61,6 +68,17 @@ def sales_model(spark: SparkSession, root: str, parts=ALL_PARTS) -> SalesModel:
     return SalesModel(sources, staged, dims, fact_lines(staged, dims, parts))
 
 
+def mart_model(spark: SparkSession, root: str, parts) -> SalesModel:
+    """The fact for one question: natural keys in place of surrogate keys, with the column groups ``parts``.
+
+    No dimension is numbered or looked up beforehand, so a mart joins each dimension once. What
+    would stop a load of the fact or of these dimensions fails the mart too.
+    """
+    sources = read_sources(spark, root)
+    staged, dims = staged_tables(sources), natural_dimensions(spark, sources)
+    return SalesModel(sources, staged, dims, fact_lines(staged, dims, parts))
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """A warehouse in a new folder under the checkpoint root, with its own namespaces."""
     tag = uuid.uuid4().hex[:10]
@@ -85,30 +103,30 @@ def build_sales_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Items, distinct orders, revenue and mean price per category of known products, largest revenue first."""
-    m = sales_model(spark, root, {"product"})
+    m = mart_model(spark, root, {"product"})
     return marts.revenue_by_category(m.fact, m.dims.product)
 
 
 def orders_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Distinct orders, items, revenue, mean freight and mean price per customer state, most orders first."""
-    m = sales_model(spark, root, {"customer"})
+    m = mart_model(spark, root, {"customer"})
     return marts.orders_by_state(m.fact, m.dims.customer)
 
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Orders, items, revenue and mean price per purchase month, in time order, with the month's name."""
-    return marts.monthly_sales(sales_model(spark, root, set()).fact)
+    return marts.monthly_sales(mart_model(spark, root, set()).fact)
 
 
 def seller_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Delivered items, late items and percentage, mean actual and promised days per known seller."""
-    m = sales_model(spark, root, {"seller"})
+    m = mart_model(spark, root, {"seller"})
     return marts.seller_delivery(m.fact, m.dims.seller)
 
 
 def review_vs_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Delivered, reviewed items per review score with mean days and late percentage."""
-    return marts.review_vs_delivery(sales_model(spark, root, {"reviews"}).fact)
+    return marts.review_vs_delivery(mart_model(spark, root, {"reviews"}).fact)
 
 
 def late_rate_by_seller_state(spark: SparkSession, root: str) -> DataFrame:
@@ -133,96 +151,96 @@ def peak_sales_month(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_per_person(spark: SparkSession, root: str) -> DataFrame:
     """Orders, items and revenue per stable person id (customer ids change with every order)."""
-    m = sales_model(spark, root, {"customer"})
+    m = mart_model(spark, root, {"customer"})
     return marts.orders_per_person(m.fact, m.dims.customer)
 
 
 def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per known seller: items, orders, revenue, delivered items, late percentage and mean order review."""
-    m = sales_model(spark, root, {"seller", "reviews"})
+    m = mart_model(spark, root, {"seller", "reviews"})
     return marts.seller_scorecard(m.fact, m.dims.seller)
 
 
 def category_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Items, distinct orders and revenue per product category and purchase month."""
-    m = sales_model(spark, root, {"product"})
+    m = mart_model(spark, root, {"product"})
     return marts.category_monthly_revenue(m.fact, m.dims.product)
 
 
 def customer_state_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Delivered items, lateness and mean days per customer state."""
-    m = sales_model(spark, root, {"customer"})
+    m = mart_model(spark, root, {"customer"})
     return marts.customer_state_delivery(m.fact, m.dims.customer)
 
 
 def cross_state_shipments(spark: SparkSession, root: str) -> DataFrame:
     """Items, revenue, mean freight and late percentage per (seller state, customer state)."""
-    m = sales_model(spark, root, {"seller", "customer"})
+    m = mart_model(spark, root, {"seller", "customer"})
     return marts.cross_state_shipments(m.fact, m.dims.seller, m.dims.customer)
 
 
 def delivery_distance_bands(spark: SparkSession, root: str) -> DataFrame:
     """Delivery days and lateness by great-circle distance band between seller and customer."""
-    m = sales_model(spark, root, {"customer_geo", "seller_geo"})
+    m = mart_model(spark, root, {"customer_geo", "seller_geo"})
     return marts.delivery_distance_bands(m.fact, m.dims.geography)
 
 
 def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Orders, items and allocated payment per purchase month and dominant payment type."""
-    m = sales_model(spark, root, {"payments"})
+    m = mart_model(spark, root, {"payments"})
     return marts.payment_mix_by_month(m.fact, m.dims.payment_type)
 
 
 def split_payments_exactly(spark: SparkSession, root: str) -> DataFrame:
     """What each payment contributed to each item of its order, adding up to the cent."""
-    m = sales_model(spark, root, set())
+    m = mart_model(spark, root, set())
     return payments.split_payments(m.fact, typed_payments(m.staged["order_payments"]))
 
 
 def review_score_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Mean review score and share of low scores per product category."""
-    m = sales_model(spark, root, {"product", "reviews"})
+    m = mart_model(spark, root, {"product", "reviews"})
     return marts.review_score_by_category(m.fact, m.dims.product)
 
 
 def weekday_sales(spark: SparkSession, root: str) -> DataFrame:
     """Orders, items, revenue and mean price per weekday of purchase (0 is Sunday)."""
-    return marts.weekday_sales(sales_model(spark, root, set()).fact)
+    return marts.weekday_sales(mart_model(spark, root, set()).fact)
 
 
 def repeat_buyer_share_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Share of persons with two or more orders, per customer state."""
-    m = sales_model(spark, root, {"customer"})
+    m = mart_model(spark, root, {"customer"})
     return marts.repeat_buyer_share_by_state(m.fact, m.dims.customer)
 
 
 def cancellation_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Share of items in cancelled orders per product category."""
-    m = sales_model(spark, root, {"product", "status"})
+    m = mart_model(spark, root, {"product", "status"})
     return marts.cancellation_rate_by_category(m.fact, m.dims.product, m.dims.status)
 
 
 def delivery_month_volume(spark: SparkSession, root: str) -> DataFrame:
     """Delivered items, orders and late share per delivery month (calendar in its delivery role)."""
-    m = sales_model(spark, root, set())
+    m = mart_model(spark, root, set())
     return marts.delivery_month_volume(m.fact, m.dims.calendar)
 
 
 def installments_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Mean instalment count and share of multi-instalment items per product category."""
-    m = sales_model(spark, root, {"product", "payments"})
+    m = mart_model(spark, root, {"product", "payments"})
     return marts.installments_by_category(m.fact, m.dims.product)
 
 
 def approx_persons_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Exact items and a sketch estimate of distinct persons per customer state."""
-    m = sales_model(spark, root, {"customer"})
+    m = mart_model(spark, root, {"customer"})
     return marts.approx_persons_by_state(m.fact, m.dims.customer)
 
 
 def delivery_days_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact items and approximate median and 90th percentile of delivery days per seller state."""
-    m = sales_model(spark, root, {"seller"})
+    m = mart_model(spark, root, {"seller"})
     return marts.delivery_days_quantiles(m.fact, m.dims.seller)
 
 
@@ -286,7 +304,7 @@ def unmatched_key_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
     """Per order: amount paid, sum allocated to its items and the difference."""
-    m = sales_model(spark, root, {"payments"})
+    m = mart_model(spark, root, {"payments"})
     return quality.reconcile_payments(m.fact, m.staged["order_payments"])
 
 
@@ -425,33 +443,34 @@ def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
 # -- further business views -------------------------------------------------------
 def freight_ratio_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, freight and freight as a percentage of revenue per product category."""
-    m = sales_model(spark, root, {"product"})
+    m = mart_model(spark, root, {"product"})
     return marts.freight_ratio_by_category(m.fact, m.dims.product)
 
 
 def seller_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per known seller, its share of all sellers' revenue and its rank."""
-    m = sales_model(spark, root, {"seller"})
+    m = mart_model(spark, root, {"seller"})
     return marts.seller_revenue_share(m.fact, m.dims.seller)
 
 
 def revenue_by_category_en(spark: SparkSession, root: str) -> DataFrame:
     """Items, orders and revenue per English category name (opt-in translation and defaults)."""
-    m = sales_model(spark, root, {"product"})
+    m = mart_model(spark, root, {"product"})
     names = default_category(translate_category(m.sources.products, m.sources.category_translation))
-    return marts.revenue_by_category_en(m.fact, m.dims.product, names)
+    return marts.revenue_by_category_en(m.fact, natural_dimension(names, "product_key", "product_id", "products"))
 
 
 def repeat_purchase_interval(spark: SparkSession, root: str) -> DataFrame:
     """Days between consecutive orders of the same person, by customer state."""
-    m = sales_model(spark, root, {"customer"})
+    m = mart_model(spark, root, {"customer"})
     sold = order_level(m.staged, m.dims, {"customer"}).join(m.staged["order_items"], "order_id", "left_semi")
     return insights.repeat_purchase_interval(sold, m.dims.customer)
 
 
 def seller_revenue_concentration_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Share of each month's revenue held by its ten strongest sellers."""
-    return insights.seller_revenue_concentration_by_month(sales_model(spark, root, {"seller"}).fact)
+    m = mart_model(spark, root, {"seller"})
+    return insights.seller_revenue_concentration_by_month(marts.star_join(m.fact, m.dims.seller, "seller_key", {}))
 
 
 def sales_cube(spark: SparkSession, root: str) -> DataFrame:
@@ -468,7 +487,7 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     """Buyers in five segments by how recently, how often and for how much they bought."""
-    m = sales_model(spark, root, {"customer"})
+    m = mart_model(spark, root, {"customer"})
     return insights.customer_segments(m.fact, m.dims.customer)
 
 

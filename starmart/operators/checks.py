@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -63,6 +63,14 @@ def require_empty(violations: DataFrame, what: str, sample: int = 10) -> None:
         raise DataQualityError(f"{what}: {shown}")
 
 
+def fail_on(df: DataFrame, fault: Column) -> DataFrame:
+    """``df``, failing with the message in ``fault`` at the first row where it isn't NULL.
+
+    The check is part of the plan, so it runs with the query that reads the rows and needs no job of its own.
+    """
+    return df.where(F.when(fault.isNotNull(), F.raise_error(fault).cast("boolean")).otherwise(F.lit(True)))
+
+
 def require_zero(counts: DataFrame, count_col: str, what: str) -> None:
     """Raise if any row of a count report has a positive ``count_col``."""
     require_empty(counts.filter(F.col(count_col) > 0), what)

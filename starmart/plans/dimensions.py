@@ -12,13 +12,13 @@ import datetime as dt
 import threading
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import dates
 from starmart.functions.text import clean_text, map_columns
 from starmart.operators.aggregates import centroid_component, first_non_null
-from starmart.operators.checks import DataQualityError, require_empty
+from starmart.operators.checks import DataQualityError, fail_on, require_empty
 from starmart.operators.joins import broadcast_if_small
 from starmart.operators.keys import (
     RangeProfile,
@@ -313,7 +313,8 @@ class Dimensions:
     whether a dimension is small enough to broadcast costs no extra job.
     """
 
-    def __init__(self, builders: Mapping[str, Callable[[], DataFrame | tuple[DataFrame, int]]]):
+    def __init__(self, builders: Mapping[str, Callable[[], DataFrame | tuple[DataFrame, int]]], natural: bool = False):
+        self.natural = natural  # whether the loaded dimensions are keyed by their natural keys
         self._builders = dict(builders)
         self._tables: dict[str, DataFrame] = {}
         self._rows: dict[str, int] = {}
@@ -355,22 +356,70 @@ class Dimensions:
     calendar = property(lambda self: self.get("calendar"))
 
 
+def _generated_builders(spark: SparkSession) -> dict[str, Callable[[], tuple[DataFrame, int]]]:
+    return {
+        "status": lambda: (status_dimension(spark), len(ORDER_STATUS_CODES) + 1),
+        "payment_type": lambda: (payment_type_dimension(spark), len(PAYMENT_TYPE_CODES) + 1),
+        "calendar": lambda: (calendar(spark), (CALENDAR_END - CALENDAR_START).days + 2),
+    }
+
+
 def build_dimensions(spark: SparkSession, sources: Sources, validate: bool = True) -> Dimensions:
     """Dimensions built from the sources on first use (loaded ones are checkpointed).
 
     With ``validate=False`` the source checks are skipped; use it only for
     sources that a load has already validated.
     """
-    status_rows = len(ORDER_STATUS_CODES) + 1
-    payment_rows = len(PAYMENT_TYPE_CODES) + 1
     return Dimensions(
         {
             "customer": lambda: customer_dimension_sized(sources.customers, validate),
             "seller": lambda: seller_dimension_sized(sources.sellers, validate),
             "product": lambda: product_dimension_sized(sources.products, validate),
             "geography": lambda: geography_dimension_sized(sources.geolocation, validate),
-            "status": lambda: (status_dimension(spark), status_rows),
-            "payment_type": lambda: (payment_type_dimension(spark), payment_rows),
-            "calendar": lambda: (calendar(spark), (CALENDAR_END - CALENDAR_START).days + 2),
+            **_generated_builders(spark),
         }
     )
+
+
+def natural_dimension(src: DataFrame, key: str, natural_key: str, what: str, forbidden: str = UNKNOWN_ID) -> DataFrame:
+    """``src`` with ``key`` as a copy of its natural key, and no unknown member.
+
+    Reading a repeated, missing or reserved key fails the query. The rows are dealt out and
+    sorted by the natural key for that, which a join on ``key`` then needs no more.
+    """
+    copies = F.count(F.lit(1)).over(Window.partitionBy(natural_key))
+    fault = (
+        F.when(F.col(natural_key).isNull(), F.lit(f"{what}: missing {natural_key}"))
+        .when(F.col(natural_key) == forbidden, F.lit(f"{what}: {natural_key} equal to {forbidden!r}"))
+        .when(F.col("copies") > 1, F.concat(F.lit(f"{what}: repeated {natural_key} "), F.col(natural_key)))
+    )
+    return fail_on(src.withColumn("copies", copies), fault).select(F.col(natural_key).alias(key), *src.columns)
+
+
+def natural_dimensions(spark: SparkSession, sources: Sources) -> Dimensions:
+    """Dimensions for questions that need attributes but no surrogate keys: nothing is numbered or stored.
+
+    Row counts come from the sources; a dimension that is small enough is marked for broadcast.
+    """
+
+    def loaded(table: DataFrame, source: DataFrame, key: str, natural_key: str, what: str):
+        rows = table.count()
+        return broadcast_if_small(natural_dimension(source, key, natural_key, what), rows=rows), rows
+
+    def geography():
+        reserved = UNKNOWN_GEOGRAPHY["zip_prefix"]
+        places = geography_rollup(geography_points(sources.geolocation))
+        dim = natural_dimension(places, "geo_key", "zip_prefix", "geolocation", reserved)
+        return broadcast_if_small(dim), None
+
+    s = sources
+    return Dimensions(
+        {
+            "customer": lambda: loaded(s.customers, customer_source(s.customers), "customer_key", "customer_id", "customers"),
+            "seller": lambda: loaded(s.sellers, seller_source(s.sellers), "seller_key", "seller_id", "sellers"),
+            "product": lambda: loaded(s.products, product_source(s.products), "product_key", "product_id", "products"),
+            "geography": geography,
+            **_generated_builders(spark),
+        },
+        natural=True,
+    )

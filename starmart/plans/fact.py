@@ -22,7 +22,7 @@ from starmart.functions import dates
 from starmart.functions.parse import parse_int, parse_money, parse_timestamp
 from starmart.functions.text import pad_zip
 from starmart.operators.aggregates import dominant_value
-from starmart.operators.checks import DataQualityError, require_empty
+from starmart.operators.checks import DataQualityError, fail_on, require_empty
 from starmart.operators.joins import lookup_key
 from starmart.operators.keys import number_groups
 from starmart.plans.dimensions import Dimensions
@@ -161,6 +161,37 @@ def _attach(df: DataFrame, lookup: DataFrame, on: str, defaults: dict[str, int])
     return joined
 
 
+def _party_keys(df: DataFrame, dims: Dimensions, dim_name: str, id_col: str, key: str, geo_key: str | None) -> DataFrame:
+    """Add the key of a customer or seller and, if asked, that of the place.
+
+    Dimensions with natural keys need no lookup for the first, as the id is the key.
+    """
+    if not dims.natural:
+        lookup = _party_lookup(dims, dim_name, id_col, key, geo_key)
+        return _attach(df, lookup, id_col, {c: UNKNOWN_KEY for c in lookup.columns[1:]})
+    df = df.withColumn(key, F.col(id_col))
+    if geo_key is None:
+        return df
+    return df.join(dims.get(dim_name).select(id_col, pad_zip("zip_prefix").alias(geo_key)), id_col, "left")
+
+
+def checked_lines(lines: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
+    """Items joined to their orders, failing at what a load of the fact refuses: repeated or
+    unnumbered items, and dates outside the calendar. The join has dealt the rows out by order already.
+    """
+    before = F.lag("item_no").over(Window.partitionBy("order_id").orderBy("item_no"))
+    day, delivered = F.to_date("purchased_at"), F.to_date("delivered_at")
+    fault = (
+        F.when(F.col("item_no").isNull(), F.lit("missing item number"))
+        .when(F.col("item_no") == F.col("item_before"), F.lit("repeated (order_id, item_no)"))
+        .when(day.isNull(), F.lit("missing purchase date"))
+        .when(~day.between(F.lit(start), F.lit(end)), F.lit("purchase outside the calendar"))
+        .when(~delivered.between(F.lit(start), F.lit(end)), F.lit("delivery outside the calendar"))
+    )
+    message = F.concat(F.lit("sales fact, order "), "order_id", F.lit(": "), fault)
+    return fail_on(lines.withColumn("item_before", before), message).drop("item_before")
+
+
 # -- the fact ---------------------------------------------------------------
 def order_level(staged: dict[str, DataFrame], dims: Dimensions, parts=ALL_PARTS, prices: bool = True) -> DataFrame:
     """One row per order with the order-grain keys and measure inputs of ``parts``.
@@ -170,8 +201,7 @@ def order_level(staged: dict[str, DataFrame], dims: Dimensions, parts=ALL_PARTS,
     orders = typed_orders(staged["market_orders"])
     if "customer" in parts or "customer_geo" in parts:
         geo_key = "customer_geo_key" if "customer_geo" in parts else None
-        lookup = _party_lookup(dims, "customer", "customer_id", "customer_key", geo_key)
-        orders = _attach(orders, lookup, "customer_id", {c: UNKNOWN_KEY for c in lookup.columns[1:]})
+        orders = _party_keys(orders, dims, "customer", "customer_id", "customer_key", geo_key)
     if "status" in parts:
         status = F.broadcast(known(dims.status, "status_key"))
         orders = lookup_key(orders, status, "order_status", "status", "status_key")
@@ -194,24 +224,28 @@ def fact_lines(
     ``parts`` selects the optional column groups of :data:`PARTS`; the rest of
     the fact's columns are always present. ``numbers`` holds the first ``sale_key`` of
     every order (see :func:`order_numbers`); without it the fact has none.
+    With dimensions that have natural keys, the fact has these too, unresolved, and checks its rows as it is read.
     """
     parts = frozenset(parts)
     items, orders = typed_items(staged["order_items"]), order_level(staged, dims, parts, prices=numbers is None)
     if numbers is None:
         lines = items.join(orders, "order_id", "inner")
+        if dims.natural:
+            lines = checked_lines(lines)
     else:
         own = Window.partitionBy("order_id")
         place = F.row_number().over(own.orderBy("item_no")) - 1
         lines = items.join(orders.join(numbers, "order_id"), "order_id", "inner").withColumns(
             {"sale_key": F.col("first_key") + place, "price_total": F.sum("price").over(own)}
         )
-    if "product" in parts:
+    if "product" in parts and dims.natural:
+        lines = lines.withColumn("product_key", F.col("product_id"))
+    elif "product" in parts:
         lookup = dims.broadcastable("product", known(dims.product, "product_key").select("product_id", "product_key"))
         lines = _attach(lines, lookup, "product_id", {"product_key": UNKNOWN_KEY})
     if "seller" in parts or "seller_geo" in parts:
         geo_key = "seller_geo_key" if "seller_geo" in parts else None
-        lookup = _party_lookup(dims, "seller", "seller_id", "seller_key", geo_key)
-        lines = _attach(lines, lookup, "seller_id", {c: UNKNOWN_KEY for c in lookup.columns[1:]})
+        lines = _party_keys(lines, dims, "seller", "seller_id", "seller_key", geo_key)
     measures = {
         "sale_key": F.col("sale_key"),
         "order_id": F.col("order_id"),

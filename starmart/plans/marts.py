@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starmart.functions import dates
 from starmart.functions.numeric import exact_mean, money_sum, ratio_pct
@@ -34,13 +35,19 @@ DISTANCE_BANDS = (("0-100", 0), ("100-500", 100), ("500-1000", 500), ("1000-2000
 EARTH_RADIUS_KM = 6371.0
 
 
+def has_natural_key(df: DataFrame, key: str) -> bool:
+    """Whether ``key`` holds natural keys (text), as in facts planned for one question, not surrogate keys."""
+    return isinstance(df.schema[key].dataType, StringType)
+
+
 def known_members(fact: DataFrame, *keys: str) -> DataFrame:
-    """Fact rows whose ``keys`` all resolved to a known member (not ``-1``)."""
-    cond = None
+    """Fact rows whose ``keys`` all resolved to a known member (not ``-1``).
+
+    Natural keys are only known to be present; the join to their dimension drops unknown ones.
+    """
     for k in keys:
-        c = F.col(k) != UNKNOWN_KEY
-        cond = c if cond is None else cond & c
-    return fact.filter(cond)
+        fact = fact.filter(F.col(k).isNotNull() if has_natural_key(fact, k) else F.col(k) != UNKNOWN_KEY)
+    return fact
 
 
 def delivered_items(fact: DataFrame, reviewed: bool = False) -> DataFrame:
@@ -54,17 +61,16 @@ def delivered_items(fact: DataFrame, reviewed: bool = False) -> DataFrame:
     return fact.filter(cond)
 
 
-
-
 def star_join(fact: DataFrame, dim: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
-    """Inner join of the fact to a dimension on its surrogate key.
+    """Inner join of the fact to a dimension on its surrogate or natural key.
 
     ``columns`` maps dimension columns to their output names. The dimension is
     broadcast when its measured size allows; otherwise the join shuffles and
     adaptive execution splits skewed keys.
     """
-    side = dim.filter(F.col(key) != UNKNOWN_KEY).select(key, *[F.col(c).alias(a) for c, a in columns.items()])
-    return fact.join(broadcast_if_small(side), key, "inner")
+    side = known_members(dim, key).select(key, *[F.col(c).alias(a) for c, a in columns.items()])
+    # Dimensions with natural keys were measured when they were planned.
+    return fact.join(side if has_natural_key(dim, key) else broadcast_if_small(side), key, "inner")
 
 
 def _revenue() -> Column:
@@ -323,10 +329,9 @@ def distance_band(km: Column) -> Column:
 def delivery_distance_bands(fact: DataFrame, geography: DataFrame) -> DataFrame:
     """Delivery days and lateness by seller-to-customer distance band."""
     rows = known_members(fact, "customer_geo_key", "seller_geo_key").filter(F.col("actual_days").isNotNull())
-    geo = geography.filter(F.col("geo_key") != UNKNOWN_KEY)
-    cust = geo.select(F.col("geo_key").alias("customer_geo_key"), F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lng"))
-    sell = geo.select(F.col("geo_key").alias("seller_geo_key"), F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lng"))
-    rows = rows.join(broadcast_if_small(cust), "customer_geo_key").join(broadcast_if_small(sell), "seller_geo_key")
+    for role, prefix in (("customer_geo_key", "c"), ("seller_geo_key", "s")):
+        places = geography.withColumnRenamed("geo_key", role)
+        rows = star_join(rows, places, role, {"latitude": f"{prefix}_lat", "longitude": f"{prefix}_lng"})
     km = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
     return (
         rows.withColumn("band", distance_band(km))
@@ -538,15 +543,13 @@ def seller_revenue_share(fact: DataFrame, seller: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_category_en(fact: DataFrame, product: DataFrame, names: DataFrame) -> DataFrame:
+def revenue_by_category_en(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Items, orders and revenue per English category name of known products.
 
-    ``names`` is the opt-in translated and defaulted category list (product
-    id, category, category_en); products without a category or translation
-    fall under ``unknown``.
+    ``product`` has the opt-in translated and defaulted category names; products
+    without a category or translation fall under ``unknown``.
     """
-    english = product.select("product_key", "product_id").join(names.select("product_id", "category_en"), "product_id")
-    joined = star_join(known_members(fact, "product_key"), english, "product_key", {"category_en": "category_en"})
+    joined = star_join(known_members(fact, "product_key"), product, "product_key", {"category_en": "category_en"})
     return joined.groupBy("category_en").agg(*item_and_order_counts(), _revenue()).select(
         "category_en", "items", "orders", "revenue"
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
+from starmart import jobs
 from starmart.operators.checks import DataQualityError
 from starmart.plans.dimensions import build_dimensions, geography_dimension
 from starmart.plans.fact import sales_fact
@@ -127,3 +128,24 @@ def test_padded_status_and_case(spark, tmp_path):
     keys = {r.order_id: r.status_key for r in fact.select("order_id", "status_key").distinct().collect()}
     assert keys["o1"] == 1
     assert keys["o2"] == -1
+
+
+@pytest.mark.parametrize(
+    "changes, message",
+    [
+        ({"order_items": golden.ITEMS + [golden.ITEMS[0]]}, "repeated .order_id, item_no"),
+        ({"market_orders": _replace(golden.ORDERS, 0, 3, "2021-02-03 10:00:00")}, "purchase outside the calendar"),
+        ({"market_orders": _replace(golden.ORDERS, 0, 3, "")}, "missing purchase date"),
+        ({"market_orders": golden.ORDERS + [golden.ORDERS[0]]}, "repeated .order_id, item_no"),
+    ],
+)
+def test_marts_refuse_what_the_fact_refuses(spark, tmp_path, changes, message):
+    folder = golden.write_tables(spark, str(tmp_path), {**golden.TABLES, **changes})
+    with pytest.raises(PySparkException, match=message):
+        jobs.monthly_sales(spark, folder).collect()
+
+
+def test_marts_refuse_repeated_dimension_keys(spark, tmp_path):
+    tables = {**golden.TABLES, "customers": golden.CUSTOMERS + [golden.CUSTOMERS[0]]}
+    with pytest.raises(PySparkException, match="repeated customer_id"):
+        jobs.orders_by_state(spark, golden.write_tables(spark, str(tmp_path), tables)).collect()

@@ -40,6 +40,23 @@ def _formatted(df) -> str:
 
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _formatted(jobs.monthly_sales(spark, small_dir))
-    assert "ReadSchema: struct<order_id:string,price:string>" in plan
+    assert "ReadSchema: struct<order_id:string,order_item_id:string,price:string>" in plan
     assert "order_reviews" not in plan
     assert "order_payments" not in plan
+
+
+def test_marts_join_each_dimension_once(spark, small_dir):
+    settings = {"starmart.broadcast.maxRows": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        for job, table in ((jobs.orders_by_state, "customers"), (jobs.seller_delivery, "sellers")):
+            plan = _formatted(job(spark, small_dir))
+            tree = plan.split("\n\n")[0]
+            assert tree.count("SortMergeJoin") == 2  # items with orders, and these with the dimension
+            assert tree.count("Scan parquet") == 3 and f"{table}.parquet" in plan
+            assert "ExistingRDD" not in tree  # nothing was stored or numbered beforehand
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
