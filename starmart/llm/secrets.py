@@ -33,11 +33,17 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_ASSIGNED, MIN_ACCESS = 6, 20
 
-# name = literal, name: literal, "name": literal, name := literal, name => literal
+# A string with its quotes, and strings joined on one line.
+_STRING = r"""[A-Za-z]{0,2}(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|`(?:[^`\\\n]|\\.)*`)"""
+_PIECE = re.compile(r"""[A-Za-z]{0,2}(["'`])((?:(?!\1)[^\\]|\\.)*)\1""")
+# name = literal, name: literal, "name": literal, name := literal, name => literal, name: type = literal
 _PAIR = re.compile(
-    r"""(?P<name>[A-Za-z_$][\w$.\-]{0,99})["'\]]{0,2}[ \t]{0,20}(?::=|=>|[:=](?!=))[ \t]{0,20}"""
-    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|(?P<bare>(?:[^\s"'`,;(){}\[\]<>&]|&(?![\w.\-]+=))+))"""
+    r"""(?P<name>[A-Za-z_$][\w$.\-]{0,99})["'\]]{0,2}[ \t]{0,20}"""
+    r"""(?:\??:[ \t]{0,20}[&*]?[A-Za-z_][\w.\[\]|?<>]{0,60}[ \t]{1,20}(?==[ \t]))?(?::=|=>|[:=](?!=))[ \t]{0,20}"""
+    rf"""(?:(?P<quoted>{_STRING}(?:[ \t]{{0,20}}(?:[+.][ \t]{{0,20}})?{_STRING})*)|(?P<bare>(?:[^\s"'`,;(){{}}\[\]<>&]|&(?![\w.\-]+=))+))"""
 )
+# <name>literal</name>
+_ELEMENT = re.compile(r"<(?P<name>[A-Za-z_][\w.\-]{0,99})(?:[ \t][^<>]{0,200})?>(?P<text>[^<>]+)</(?P=name)[ \t]{0,20}>")
 # name = """literal""", over any number of lines
 _TRIPLE = re.compile(
     r"""(?P<name>[A-Za-z_$][\w$.\-]{0,99})["'\]]{0,2}[ \t]{0,20}(?::=|=>|[:=])[ \t]{0,20}[A-Za-z]{0,2}"""
@@ -72,6 +78,8 @@ LEAST_SCORE = 4.0
 LEAST_LITERAL = 8
 # Weight of a name that makes a secret even of words with spaces between them.
 STRONG_NAME = 3
+# Least weight of an element's name in XML, where "key" and the like are common names.
+SECRET_ELEMENT = 2
 
 
 def name_weight(name: str) -> int:
@@ -132,6 +140,12 @@ def reached_weights(passed: dict[str, list[str]], names: set[str]) -> dict[str,
     return best
 
 
+def quoted_literal(text: str, start: int, end: int) -> tuple[int, int, str]:
+    """Start and end of a string within its quotes, or of all strings joined there, and what they say together."""
+    pieces = list(_PIECE.finditer(text, start, end))
+    return pieces[0].start(2), pieces[-1].end(2), "".join(piece[2] for piece in pieces)
+
+
 def sensitive_literals(text: str) -> list[tuple[int, int]]:
     """Places of literals that reach a name telling of a secret, and of private keys in PEM form."""
     pairs, at = [], 0
@@ -141,18 +155,23 @@ def sensitive_literals(text: str) -> list[tuple[int, int]]:
         at = len(text) if at < 0 else at
         pairs.extend(_PAIR.finditer(text, start, at))
     passed: dict[str, list[str]] = {}  # name -> the names assigned to it
-    literals = long_literals(text) if pairs else []
+    literals = [(name, start, end, text[start:end]) for name, start, end in (long_literals(text) if pairs else ())]
+    for element in _ELEMENT.finditer(text) if "</" in text else ():
+        if name_weight(element["name"]) >= SECRET_ELEMENT and element["text"].strip():
+            start, end = _stripped(text, *element.span("text"))
+            literals.append((element["name"], start, end, text[start:end]))
     for pair in pairs:
-        group = next(g for g in ("double", "single", "bare") if pair[g] is not None)
-        if group == "bare" and _PLAIN_NAME.fullmatch(pair["bare"]):
+        if pair["quoted"] is not None:
+            literals.append((pair["name"], *quoted_literal(text, *pair.span("quoted"))))
+            continue
+        if _PLAIN_NAME.fullmatch(pair["bare"]):
             passed.setdefault(pair["name"], []).append(pair["bare"])
             if not re.search(r"\d", pair["bare"]):
                 continue
-        literals.append((pair["name"], *pair.span(group)))
-    weights = reached_weights(passed, {name for name, _, _ in literals}.union(passed))
+        literals.append((pair["name"], *pair.span("bare"), pair["bare"]))
+    weights = reached_weights(passed, {name for name, *_ in literals}.union(passed))
     found = [m.span() for m in _PEM.finditer(text)]
-    for name, start, end in literals:
-        literal = text[start:end]
+    for name, start, end, literal in literals:
         value = literal_weight(literal)
         if not value:
             continue
