@@ -250,6 +250,12 @@ def order_processing_times(spark: SparkSession, root: str) -> DataFrame:
     return operations.order_processing_times(staged_tables(read_sources(spark, root))["market_orders"])
 
 
+def open_orders_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Orders still awaited, and overdue, at the end of every day per customer state."""
+    sources = read_sources(spark, root)
+    return operations.open_orders_by_day(staged_tables(sources)["market_orders"], natural_dimensions(spark, sources).customer)
+
+
 def shipping_limit_compliance(spark: SparkSession, root: str) -> DataFrame:
     """Per seller: items handed to the carrier and those handed over after the deadline."""
     staged = staged_tables(read_sources(spark, root))

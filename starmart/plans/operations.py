@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import dates
@@ -32,6 +32,54 @@ def order_processing_times(stg_orders: DataFrame) -> DataFrame:
     )
 
 
+# Statuses after which nothing more is delivered, even where the delivery's time is missing.
+CLOSED_STATUSES = ("delivered", "canceled", "unavailable")
+
+
+def open_orders_by_day(stg_orders: DataFrame, customer: DataFrame) -> DataFrame:
+    """Orders awaited at the end of each day per customer state, those overdue, and their mean age in days.
+
+    ``customer`` has one row per ``customer_id``. An order adds to the counts on the day of its
+    purchase and takes off on that of its delivery, so the work is a sum of changes per day and
+    a running total, however long orders stay open. The promised day itself counts as overdue.
+    """
+    places = customer.select("customer_id", F.struct("state").alias("customer"))
+    orders = typed_orders(stg_orders).join(places, "customer_id", "left").select(
+        F.when(F.col("customer").isNull(), F.lit("NA")).otherwise(F.col("customer.state")).alias("state"),
+        F.coalesce(F.lower("order_status").isin(*CLOSED_STATUSES), F.lit(False)).alias("closed"),
+        *[F.to_date(f"{what}_at").alias(what) for what in ("purchased", "delivered", "estimated")],
+    )
+    last = orders.agg(F.greatest(F.max("purchased"), F.max("delivered"))).first()[0]
+    bought, due = F.unix_date("purchased").cast("long"), F.greatest("purchased", "estimated")
+
+    def change(day: Column, awaited: int, overdue: int, condition: Column) -> Column:
+        made = F.struct(day.alias("day"), F.lit(awaited).alias("awaited"), (bought * awaited).alias("bought"), F.lit(overdue).alias("overdue"))
+        return F.when(condition, made)
+
+    is_open = F.col("delivered").isNull() | (F.col("delivered") > F.col("purchased"))
+    gets_due = F.col("estimated").isNotNull() & (F.col("delivered").isNull() | (F.col("delivered") > due))
+    changes = F.array(
+        change(F.col("purchased"), 1, 0, is_open),
+        change(F.col("delivered"), -1, 0, is_open & F.col("delivered").isNotNull()),
+        change(due, 0, 1, gets_due),
+        change(F.col("delivered"), 0, -1, gets_due & F.col("delivered").isNotNull()),
+    )
+    counts = ("awaited", "bought", "overdue")
+    daily = (
+        orders.where(F.col("delivered").isNotNull() | ~F.col("closed"))
+        .select("state", F.inline(F.array_compact(changes)))
+        .where(F.col("day") <= F.lit(last))
+        .groupBy("state", "day")
+        .agg(*[F.sum(c).alias(c) for c in counts])
+    )
+    in_time = Window.partitionBy("state").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(in_time), 1), F.lit(last))
+    totals = daily.select("state", "day", until.alias("until"), *[F.sum(c).over(in_time).alias(c) for c in counts])
+    days = totals.where("awaited > 0").select("state", F.explode(F.sequence("day", "until")).alias("day"), *counts)
+    age = F.unix_date("day") * F.col("awaited") - F.col("bought")
+    return days.select("day", "state", "awaited", "overdue", rounded_quotient(age, "awaited", 1, "decimal(10,1)").alias("avg_days"))
+
+
 def shipping_limit_compliance(stg_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """Per seller: items handed to the carrier, and those handed over after the deadline."""
     items = typed_items(stg_items).select("order_id", "seller_id", "shipping_limit_at")
