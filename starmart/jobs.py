@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import delivery, insights, load, marts, models, operations, payments, quality, running_marts
+from starmart.plans import delivery, forecast, insights, load, marts, models, operations, payments, quality, running_marts
 from starmart.plans.dimensions import (
     Dimensions,
     build_dimensions,
@@ -479,6 +479,12 @@ def seller_revenue_concentration_by_month(spark: SparkSession, root: str) -> Dat
     return insights.seller_revenue_concentration_by_month(marts.star_join(m.fact, m.dims.seller, "seller_key", {}))
 
 
+def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Items expected, and sold, per product category in each of eight weeks from August 2018."""
+    m = mart_model(spark, root, {"product"})
+    return forecast.sales_forecast(m.fact, m.dims.product)
+
+
 def sales_cube(spark: SparkSession, root: str) -> DataFrame:
     """Sales by purchase month, customer state and product category, with all subtotals."""
     m = sales_model(spark, root, {"customer", "product"})
