@@ -14,16 +14,17 @@ from __future__ import annotations
 import html
 import os.path
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter, deque
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.texts import text_function
+from starmart.llm.texts import slices
 
 # A quote opens a value only after an equals sign; a tag that is still open where the next begins is text.
 _TOKEN = re.compile(
@@ -78,8 +79,10 @@ ARTICLE_MARK = "\x01"
 COPY_SHARE = 0.8
 # How many different pages on either side are looked at for one that isn't a copy.
 REACH = 4
-# Pages of a host that are compared with each other, and how many hosts at most can have more.
+# Hosts with more pages are cut into parts of about this size; there are never more large hosts than the second number.
 PART_PAGES, LARGE_HOSTS = 2_000, 50_000
+# What pages are ordered by.
+PLACE = ("host", "path", "id", "digest")
 
 
 def _is_frame(name: str, attributes: str) -> bool:
@@ -253,8 +256,9 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
                 if run is None or run["group"] != group or run["text"] != lines:
                     if run:
                         yield run
-                    run = {"group": group, "text": lines, "lines": lines.split("\n") if lines else [], "pages": []}
-                run["pages"].append((page["id"], page["url"], page["path"] or ""))
+                    run = {"group": group, "text": lines, "lines": lines.split("\n") if lines else [], "path": page["path"], "pages": []}
+                if not page["is_guest"]:
+                    run["pages"].append((page["id"], page["url"], page["path"]))
     if run:
         yield run
 
@@ -269,7 +273,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     def finished(run: dict, around: list[dict]) -> pa.RecordBatch:
         near, known, texts = [other for other in around if other["group"] == run["group"]], {}, []
         for _, _, path in run["pages"]:
-            shared = [-len(os.path.commonprefix([path, other["pages"][0][2]])) for other in near]
+            shared = [-len(os.path.commonprefix([path, other["path"]])) for other in near]
             order = tuple(sorted(range(len(near)), key=shared.__getitem__))
             if order not in known:
                 known[order] = main_text(run["lines"], (near[k]["lines"] for k in order))
@@ -280,23 +284,122 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     window: deque[dict | None] = deque([None] * (2 * REACH + 1), maxlen=2 * REACH + 1)
     for run in chain(_runs(chain([first], batches)), [None] * REACH):
         window.append(run)
-        if middle := window[REACH]:
+        if (middle := window[REACH]) and middle["pages"]:
             # From the middle outwards, so that of equally near paths the closest page comes first.
             around = [window[REACH + side * k] for k in range(1, REACH + 1) for side in (-1, 1)]
             yield finished(middle, [other for other in around if other])
 
 
-def _with_part(pages: DataFrame) -> DataFrame:
-    """Deal the pages of very large hosts into parts by their path; the others are part 0.
+def _place(page: dict) -> tuple:
+    """Where a page stands among all pages, in the order by which Spark sorts ``PLACE``."""
+    return page["host"], page["path"], page["id"] is not None, page["id"], page["digest"]
 
-    Parts follow from the table alone, so texts don't depend on how Spark partitions it. Hosts are counted
-    by their URLs only, and fewer than ``LARGE_HOSTS`` of them can be so large.
+
+def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first pages of the outermost runs of a sorted partition, as many as a page beyond it can be compared with."""
+    from pyspark import TaskContext
+
+    first, last, before = [], deque(maxlen=REACH + 1), None
+    for batch in batches:
+        for page in batch.to_pylist():
+            if (page["host"], page["digest"]) != before:
+                before = page["host"], page["digest"]
+                last.append(page)
+                if len(first) <= REACH:
+                    first.append(page)
+    if first:
+        part, schema = TaskContext.get().partitionId(), batch.schema
+        for side, pages in enumerate((first, last)):
+            rows = pa.RecordBatch.from_pylist(list(pages), schema)
+            yield rows.append_column("part", pa.array([part] * len(rows), pa.int64())).append_column("side", pa.array([side] * len(rows), pa.int64()))
+
+
+def _guests(parts: list[tuple[list[dict], list[dict]]]) -> dict[tuple, list[int]]:
+    """The pages that parts need besides their own: the place of each and the parts it visits.
+
+    ``parts`` holds the first pages of every part's first and last runs. A run that goes on in the
+    next part is one run, however many parts it fills, and its first page stands for it.
     """
-    size = max(PART_PAGES, -(-pages.count() // LARGE_HOSTS))
+    guests: dict[tuple, list[int]] = {}
+
+    def same(a: dict, b: dict) -> bool:
+        return (a["host"], a["digest"]) == (b["host"], b["digest"])
+
+    before: deque[dict] = deque(maxlen=REACH + 1)
+    for part, (_, last) in enumerate(parts):
+        for page in before:
+            guests.setdefault(_place(page), []).append(part)
+        for page in last:
+            if not before or not same(before[-1], page):
+                before.append(page)
+    after: deque[dict] = deque(maxlen=REACH + 1)
+    for part in reversed(range(len(parts))):
+        for page in after:
+            guests.setdefault(_place(page), []).append(part)
+        for page in reversed(parts[part][0]):
+            if after and same(after[0], page):
+                after[0] = page
+            else:
+                after.appendleft(page)
+    return guests
+
+
+def _lines_and_parts(starts: list[tuple], guests: dict[tuple, list[int]]):
+    """Read pages into lines and deal those of large hosts into the parts that begin at ``starts``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offset = 0
+            for texts in slices(batch["html"]):
+                pages = batch.slice(offset, len(texts)).drop_columns(["html", "is_large"])
+                is_large = batch["is_large"].slice(offset, len(texts)).to_pylist()
+                offset += len(texts)
+                lines = ["\n".join(page_lines(text or "")) for text in texts.to_pylist()]
+                digests = [blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest() for text in lines]
+                rows, parts = list(range(len(lines))), [0] * len(lines)
+                if starts and any(is_large):
+                    for k, page in enumerate(pages.select(["host", "path", "id"]).to_pylist()):
+                        if is_large[k]:
+                            place = _place(page | {"digest": digests[k]})
+                            parts[k] = bisect_right(starts, place) - 1
+                            visited = guests.get(place, ())
+                            rows.extend([k] * len(visited))
+                            parts.extend(visited)
+                is_guest = [False] * len(lines) + [True] * (len(rows) - len(lines))
+                found = pages.append_column("digest", pa.array(digests, pa.binary())).append_column("lines", pa.array(lines, pa.string())).take(pa.array(rows, pa.int64()))
+                yield found.append_column("part", pa.array(parts, pa.int64())).append_column("is_guest", pa.array(is_guest, pa.bool_()))
+
+    return read
+
+
+def _with_lines(pages: DataFrame, id_type: str) -> DataFrame:
+    """Pages as lines, each with its ``part``; pages that other parts need for comparison come once more as guests.
+
+    Hosts with up to ``PART_PAGES`` pages are one part. Larger ones are cut along the order of
+    their paths, and every part gets the nearest pages beyond its borders too. So a page
+    is compared with the same pages as if its host were in one piece, wherever the cuts are. To find
+    those pages, the ones of large hosts are read once more beforehand, which leaves only their digests.
+    """
+    total = pages.count()
+    size = max(PART_PAGES, -(-total // LARGE_HOSTS))
     large = pages.groupBy("host").agg(F.count(F.lit(1)).alias("own")).where(F.col("own") > size)
-    parts = large.select("host", F.ceil(F.col("own") / size).alias("parts"))
-    part = F.pmod(F.xxhash64("path"), F.coalesce("parts", F.lit(1)))
-    return pages.join(F.broadcast(parts), "host", "left").withColumn("part", part).drop("parts")
+    held = large.agg(F.sum("own")).first()[0]
+    schema = f"id {id_type}, url string, host string, path string, digest binary, lines string, part long, is_guest boolean"
+    if not held:
+        return pages.withColumn("is_large", F.lit(False)).mapInArrow(_lines_and_parts([], {}), schema)
+    large = F.broadcast(large.select("host", F.lit(True).alias("is_large")))
+    known = pages.join(large, "host").select("id", "url", "host", "path", "html", "is_large")
+    places = known.mapInArrow(_lines_and_parts([], {}), schema).select(*PLACE).checkpoint()
+    sorted_places = places.repartitionByRange(-(-held // size), *PLACE).sortWithinPartitions(*PLACE)
+    edges: dict[int, tuple[list[dict], list[dict]]] = {}
+    for row in sorted_places.mapInArrow(_edges, f"host string, path string, id {id_type}, digest binary, part long, side long").collect():
+        page = row.asDict()
+        page["digest"] = bytes(page["digest"])
+        edges.setdefault(page.pop("part"), ([], []))[page.pop("side")].append(page)
+    parts = [edges[part] for part in sorted(edges)]
+    starts = [_place(first[0]) for first, _ in parts]
+    flagged = pages.join(large, "host", "left").select("id", "url", "host", "path", "html", F.coalesce("is_large", F.lit(False)).alias("is_large"))
+    return flagged.mapInArrow(_lines_and_parts(starts, _guests(parts)), schema)
 
 
 def extract_main_text(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
@@ -306,21 +409,18 @@ def extract_main_text(pages: DataFrame, id_col: str, url_col: str, html_col: str
     Pages without a host are compared with each other.
     """
     id_type = pages.schema[id_col].dataType.simpleString()
-
-    def start():
-        return lambda texts: pa.array(["\n".join(page_lines(t or "")) for t in texts.to_pylist()], pa.string())
-
     url = F.col(url_col)
     placed = pages.select(
         F.col(id_col).alias("id"),
         url.alias("url"),
         F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit("")).alias("host"),
-        F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)", 1).alias("path"),
+        F.coalesce(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)", 1), F.lit("")).alias("path"),
         F.col(html_col).alias("html"),
     )
-    read = _with_part(placed).withColumn("lines", text_function("string", start)(F.col("html"))).drop("html")
     return (
-        read.repartition("host", "part")
-        .sortWithinPartitions("host", "part", "path", "id", "lines")
+        _with_lines(placed, id_type)
+        .repartition("host", "part")
+        .sortWithinPartitions("host", "part", "path", "id", "digest")
+        .drop("digest")
         .mapInArrow(_compare_neighbours, f"id {id_type}, url string, text string")
     )

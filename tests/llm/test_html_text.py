@@ -94,3 +94,21 @@ def test_large_hosts_are_compared_in_parts(spark, monkeypatch):
     pages = spark.createDataFrame(rows, "k long, u string, h string")
     found = extract_main_text(pages, "k", "u", "h").collect()
     assert len(found) == 90 and sum(r["text"].startswith("Text") for r in found) >= 88
+
+
+def test_cuts_of_large_hosts_change_no_text(spark, monkeypatch):
+    """Neighbours in path order share a section's frame, and copies fill whole parts."""
+    rows = []
+    for k in range(120):
+        section = f"<p>Frame of section {k // 4}, which only its four pages have</p>"
+        text = f"Text {k} is the page's own and far longer than the frame of the section that it is in, as articles are"
+        rows.append((k, f"https://site.example/{k // 4:03}/{k}", f"{section}<p>{'The same text on many pages' if 40 <= k < 75 else text}</p>"))
+    rows += [(200 + k, f"https://site.example/015/copy/{k}", f"{FRAME}<p>Copies that fill more than one part of their host</p>") for k in range(35)]
+    pages, texts = spark.createDataFrame(rows, "k long, u string, h string"), []
+    for size in (1_000, 10, 3):
+        monkeypatch.setattr("starmart.llm.html_text.PART_PAGES", size)
+        found = extract_main_text(pages, "k", "u", "h").collect()
+        assert len(found) == len(rows)
+        texts.append({r["id"]: r["text"] for r in found})
+    assert texts[0] == texts[1] == texts[2]
+    assert all(texts[2][k].startswith("Text") for k in range(40))
