@@ -55,7 +55,9 @@ def mart_totals(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     sums = [F.count("*").alias("items"), F.count_if("is_late").alias("late_items")]
     for c in SUMMED:
         sums += [F.coalesce(F.sum(F.col(c).cast("decimal(20,2)")), F.lit(0)).cast("decimal(28,2)").alias(f"{c}_sum"), F.count(c).alias(f"{c}_count")]
-    of_orders = fact.select("order_id", "is_late", *SUMMED, F.explode(F.array_compact(rows)).alias("row")).groupBy("row", "order_id").agg(*sums)
+    # An order's items are brought together before each becomes several rows, so only the items are shuffled.
+    dealt = fact.select("order_id", "is_late", *SUMMED, F.array_compact(rows).alias("rows")).repartition("order_id")
+    of_orders = dealt.withColumn("row", F.explode("rows")).groupBy("row", "order_id").agg(*sums)
     return _added_up(of_orders.select("row.*", F.lit(1).cast("long").alias("orders"), *[c for c in SUMS if c != "orders"]))
 
 
