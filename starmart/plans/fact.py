@@ -216,6 +216,24 @@ def order_level(staged: dict[str, DataFrame], dims: Dimensions, parts=ALL_PARTS,
     return orders
 
 
+def _seller_keys(df: DataFrame, dims: Dimensions, parts) -> DataFrame:
+    if "seller" not in parts and "seller_geo" not in parts:
+        return df
+    return _party_keys(df, dims, "seller", "seller_id", "seller_key", "seller_geo_key" if "seller_geo" in parts else None)
+
+
+def _item_keys(items: DataFrame, dims: Dimensions, parts) -> DataFrame:
+    """Add the keys of products and sellers to the items.
+
+    That comes before the orders are joined: if a dimension is too large to broadcast, only the items' few columns
+    are shuffled for it, and the fact stays dealt out by order.
+    """
+    if "product" in parts:
+        lookup = dims.broadcastable("product", known(dims.product, "product_key").select("product_id", "product_key"))
+        items = _attach(items, lookup, "product_id", {"product_key": UNKNOWN_KEY})
+    return _seller_keys(items, dims, parts)
+
+
 def fact_lines(
     staged: dict[str, DataFrame], dims: Dimensions, parts=ALL_PARTS, numbers: DataFrame | None = None
 ) -> DataFrame:
@@ -228,6 +246,8 @@ def fact_lines(
     """
     parts = frozenset(parts)
     items, orders = typed_items(staged["order_items"]), order_level(staged, dims, parts, prices=numbers is None)
+    if not dims.natural:
+        items = _item_keys(items, dims, parts)
     if numbers is None:
         lines = items.join(orders, "order_id", "inner")
         if dims.natural:
@@ -240,12 +260,8 @@ def fact_lines(
         )
     if "product" in parts and dims.natural:
         lines = lines.withColumn("product_key", F.col("product_id"))
-    elif "product" in parts:
-        lookup = dims.broadcastable("product", known(dims.product, "product_key").select("product_id", "product_key"))
-        lines = _attach(lines, lookup, "product_id", {"product_key": UNKNOWN_KEY})
-    if "seller" in parts or "seller_geo" in parts:
-        geo_key = "seller_geo_key" if "seller_geo" in parts else None
-        lines = _party_keys(lines, dims, "seller", "seller_id", "seller_key", geo_key)
+    if dims.natural:
+        lines = _seller_keys(lines, dims, parts)
     measures = {
         "sale_key": F.col("sale_key"),
         "order_id": F.col("order_id"),
