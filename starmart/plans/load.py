@@ -32,7 +32,7 @@ from starmart.plans.dimensions import (
 from starmart.plans.fact import sales_fact
 from starmart.plans.quality import validate_sources
 from starmart.plans.scd import scd1_upsert, unseen_members
-from starmart.plans.staging import staged_tables
+from starmart.plans.staging import StagedOrders, staged_tables
 from starmart.plans.views import mart_views
 from starmart.schemas import FACT_COLUMNS, STAGING_TABLES
 from starmart.sources.sinks import Warehouse
@@ -217,8 +217,7 @@ def append_fact_batch(
         orders = orders.join(earlier.select("order_id"), "order_id", "left_anti")
     # Only what belongs to the batch's orders is checked and summed up.
     wanted = orders.select("order_id").checkpoint()
-    own = {name: table.join(wanted, "order_id", "left_semi") for name, table in staged.items() if name != "market_orders"}
-    numbered = sales_fact(dict(own, market_orders=orders), dims, start=start)
+    numbered = sales_fact(StagedOrders(dict(staged, market_orders=batch_orders), wanted), dims, start=start)
     (
         numbered.withColumn(BATCH_COLUMN, F.lit(batch))
         .write.mode("overwrite")

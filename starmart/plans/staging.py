@@ -53,16 +53,29 @@ def staging_table_name(source: str) -> str:
     return STAGING_TABLES[source]
 
 
+class StagedOrders(dict):
+    """The staged rows of some orders only.
+
+    It remembers the tables that they are taken from, so that values can be checked before any join.
+    """
+
+    def __init__(self, staged: dict[str, DataFrame], orders: DataFrame):
+        super().__init__({name: table.join(orders, "order_id", "left_semi") for name, table in staged.items()})
+        self.whole, self.orders = staged, orders
+
+
 def parse_errors(staged: dict[str, DataFrame]) -> DataFrame:
     """Staged values that do not parse as their target type.
 
     One row per (table_name, column_name, value) with ``rows`` carrying it.
     Each table is scanned once: the failing values of all its typed columns are
-    gathered into one array per row and exploded.
+    gathered into one array per row and exploded. With :class:`StagedOrders` the orders
+    are looked up for failing values only, so tables that parse aren't shuffled.
     """
+    whole = staged.whole if isinstance(staged, StagedOrders) else staged
     parts = []
     for table, types in STAGED_TYPES.items():
-        df = staged[table]
+        df = whole[table]
         failures = F.array_compact(
             F.array(
                 *[
@@ -72,8 +85,11 @@ def parse_errors(staged: dict[str, DataFrame]) -> DataFrame:
             )
         )
         parts.append(
-            df.select(F.explode(failures).alias("f")).select(
-                F.lit(table).alias("table_name"), "f.column_name", "f.value"
+            df.select("order_id", F.explode(failures).alias("f")).select(
+                "order_id", F.lit(table).alias("table_name"), "f.column_name", "f.value"
             )
         )
-    return union_all(parts).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    failed = union_all(parts)
+    if isinstance(staged, StagedOrders) and not failed.isEmpty():
+        failed = failed.join(staged.orders, "order_id", "left_semi")
+    return failed.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))

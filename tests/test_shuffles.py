@@ -8,7 +8,7 @@ from starmart.plans.fact import fact_lines
 from starmart.plans.dimensions import build_dimensions
 from starmart.plans.refresh import with_former
 from starmart.plans.running_marts import mart_totals
-from starmart.plans.staging import staged_tables
+from starmart.plans.staging import StagedOrders, parse_errors, staged_tables
 from starmart.schemas import FACT_COLUMNS
 from starmart.sources.tables import read_sources
 
@@ -28,6 +28,16 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_values_of_some_orders_are_checked_without_a_join(spark, small_dir):
+    staged = staged_tables(read_sources(spark, small_dir))
+    orders = staged["market_orders"].select("order_id").limit(20).checkpoint()
+    assert "Join" not in _plan(parse_errors(StagedOrders(staged, orders)))
+    items = spark.createDataFrame([("a", "x"), ("b", "y")], "order_id string, order_item_id string")
+    bad = dict(staged, order_items=staged["order_items"].limit(0).unionByName(items, allowMissingColumns=True))
+    found = parse_errors(StagedOrders(bad, spark.createDataFrame([("b",)], "order_id string"))).collect()
+    assert [(r.column_name, r.value) for r in found] == [("order_item_id", "y")]
+
+
 def test_items_find_their_keys_before_they_meet_the_orders(spark, small_dir, no_broadcasts):
     sources = read_sources(spark, small_dir)
     plan = _plan(fact_lines(staged_tables(sources), build_dimensions(spark, sources)))
