@@ -27,6 +27,7 @@ from starmart.plans.load import (
     upsert_products,
     upsert_sellers,
 )
+from starmart.plans.staging import StagedOrders
 from starmart.schemas import FACT_COLUMNS, UNKNOWN_KEY
 from starmart.session import run_concurrently
 from starmart.sources.sinks import Warehouse
@@ -66,8 +67,14 @@ def order_digests(staged: dict[str, DataFrame]) -> DataFrame:
     return union_all(parts).groupBy("order_id").agg(total, F.max("is_order").alias("known")).where("known").drop("known")
 
 
-def _of_orders(staged: dict[str, DataFrame], orders: DataFrame) -> dict[str, DataFrame]:
-    return {name: table.join(orders, "order_id", "left_semi") for name, table in staged.items()}
+def with_former(fresh: DataFrame, known: DataFrame) -> DataFrame:
+    """Fact rows with the other columns of the ``known`` row of the same order and item, if there is one.
+
+    Both sides are dealt out by order already. Were the item an equality too, Spark would shuffle them once more by both.
+    """
+    former = known.withColumnsRenamed({"order_id": "_order", "item_no": "_item"})
+    same = (F.col("order_id") == F.col("_order")) & F.col("item_no").between(F.col("_item"), F.col("_item"))
+    return fresh.join(former, same, "left").drop("_order", "_item")
 
 
 def refresh_fact(wh: Warehouse, staged: dict[str, DataFrame], dims: Dimensions, follow: Follower | None = None) -> DataFrame:
@@ -96,7 +103,7 @@ def refresh_fact(wh: Warehouse, staged: dict[str, DataFrame], dims: Dimensions,
     known = old.join(changed, "order_id", "left_semi").select(
         *GRAIN, F.col("sale_key").alias("old_key"), F.struct(*measures).alias("before")
     )
-    fresh = sales_fact(_of_orders(staged, changed), dims).drop("sale_key").join(known, GRAIN, "left")
+    fresh = with_former(sales_fact(StagedOrders(staged, changed), dims).drop("sale_key"), known)
     change = F.when(F.col("old_key").isNull(), "added").when(~F.struct(*measures).eqNullSafe(F.col("before")), "updated").otherwise("unchanged")
     fresh = fresh.withColumn("change", change).drop("before").checkpoint()
 
